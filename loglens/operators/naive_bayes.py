@@ -69,56 +69,69 @@ def train_naive_bayes(labelled: DataFrame, width: int = 4) -> DataFrame:
     return rows.unionByName(priors)
 
 
-def _model_summary(model: DataFrame) -> dict:
-    """Priors and the unseen-value log probability per feature and class.
+def _lookup(model: DataFrame) -> DataFrame:
+    """One row per (feature, value) with both classes' log probabilities and counts."""
+    return (
+        model.filter(F.col("feature") != "prior")
+        .groupBy("feature", "value")
+        .agg(
+            F.max(F.when(F.col("malicious") == 0, F.col("log_prob"))).alias("lp0"),
+            F.max(F.when(F.col("malicious") == 1, F.col("log_prob"))).alias("lp1"),
+            F.sum(F.when(F.col("malicious") == 0, F.col("n"))).alias("n0"),
+            F.sum(F.when(F.col("malicious") == 1, F.col("n"))).alias("n1"),
+        )
+    )
+
+
+def _model_summary(model: DataFrame, lookup: DataFrame) -> dict:
+    """Priors, unseen-value log probabilities and value counts per feature.
 
-    These are at most two numbers per feature and class, so they are read
-    to the driver and used as literals.
+    These are a few numbers per feature and class, read to the driver in one
+    small aggregate and used as literals.
     """
     out = {("prior", 0): -math.inf, ("prior", 1): -math.inf}
-    pri = model.filter(F.col("feature") == "prior").select("malicious", "log_prob").collect()
-    for r in pri:
-        out[("prior", r["malicious"])] = r["log_prob"]
-    den = (
-        model.filter(F.col("feature") != "prior")
-        .groupBy("feature", "malicious")
-        .agg((F.sum("n") + F.count(F.lit(1))).alias("d"))
-        .collect()
+    per_feature = lookup.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("n0").alias("s0"), F.sum("n1").alias("s1")
+    )
+    priors = model.filter(F.col("feature") == "prior").select(
+        F.concat(F.lit("prior:"), F.col("malicious").cast("string")).alias("feature"),
+        F.lit(0).cast("bigint").alias("k"),
+        F.col("log_prob").alias("s0"),
+        F.lit(None).cast("double").alias("s1"),
     )
-    for r in den:
-        out[(r["feature"], r["malicious"])] = math.log(1.0 / r["d"])
+    for r in per_feature.select("feature", "k", F.col("s0").cast("double"), F.col("s1").cast("double")).unionByName(priors).collect():
+        if r["feature"].startswith("prior:"):
+            out[("prior", int(r["feature"][6:]))] = r["s0"]
+            continue
+        out[(r["feature"], 0)] = math.log(1.0 / ((r["s0"] or 0) + r["k"]))
+        out[(r["feature"], 1)] = math.log(1.0 / ((r["s1"] or 0) + r["k"]))
+        out[(r["feature"], "k")] = r["k"]
     return out
 
 
-def _sized(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def predict_naive_bayes(
     df: DataFrame, model: DataFrame, width: int = 4, out_col: str = "predicted", broadcast_max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """``df`` plus the predicted class: 1 when the class-1 score is strictly larger.
 
     A value unseen in training uses ``ln(1 / (N_fc + K_f))``; a null feature
-    adds nothing, so a row with no features gets the class with the larger prior.
+    adds nothing, so a row with no features gets the class with the larger
+    prior. Each feature's value table is broadcast when its counted size is
+    within ``broadcast_max_rows``, and shuffle-joined otherwise.
     """
-    summary = _model_summary(model)
+    lookup = _lookup(model).persist()
+    summary = _model_summary(model, lookup)
     feats = nb_feature_columns(width)
     staged = df.select("*", *[feats[f].alias("_nb_" + f) for f in NB_FEATURES])
     s0 = F.lit(summary[("prior", 0)])
     s1 = F.lit(summary[("prior", 1)])
     for f in NB_FEATURES:
-        table = (
-            model.filter(F.col("feature") == f)
-            .groupBy("value")
-            .agg(
-                F.max(F.when(F.col("malicious") == 0, F.col("log_prob"))).alias(f"_lp0_{f}"),
-                F.max(F.when(F.col("malicious") == 1, F.col("log_prob"))).alias(f"_lp1_{f}"),
-            )
-            .withColumnRenamed("value", f"_v_{f}")
+        table = lookup.filter(F.col("feature") == f).select(
+            F.col("value").alias(f"_v_{f}"), F.col("lp0").alias(f"_lp0_{f}"), F.col("lp1").alias(f"_lp1_{f}")
         )
-        staged = staged.join(_sized(table, broadcast_max_rows), F.col("_nb_" + f) == F.col(f"_v_{f}"), "left")
+        if summary.get((f, "k"), 0) <= broadcast_max_rows:
+            table = F.broadcast(table)
+        staged = staged.join(table, F.col("_nb_" + f) == F.col(f"_v_{f}"), "left")
         present = F.col("_nb_" + f).isNotNull()
         d0 = summary.get((f, 0), 0.0)
         d1 = summary.get((f, 1), 0.0)

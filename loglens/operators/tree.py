@@ -39,60 +39,68 @@ def tree_feature_columns(width: int = 3, as_float: bool = True) -> dict[str, Col
 
 def load_tree(nodes: DataFrame, max_nodes: int = MAX_TREE_NODES) -> list:
     """Node rows of a tree, after checking that its size is bounded."""
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(
-            f"tree has {n} nodes, more than {max_nodes}; score it with an MLlib model instead"
-        )
-    return nodes.select(
-        "node_id", "parent_id", "position", "field", "operator", "threshold", "count_0", "count_1"
-    ).collect()
+    rows = (
+        nodes.select("node_id", "parent_id", "position", "field", "operator", "threshold", "count_0", "count_1")
+        .limit(max_nodes + 1)
+        .collect()
+    )
+    if len(rows) > max_nodes:
+        raise ValueError(f"tree has more than {max_nodes} nodes; score it with an MLlib model instead")
+    return rows
+
 
+def _sql_number(v: float) -> str:
+    return "CAST(" + repr(float(v)) + " AS DOUBLE)"
 
-def compile_tree(rows: list, features: dict[str, Column]) -> Column:
-    """The probability of class 1 as one nested ``CASE WHEN`` column."""
+
+def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
+    """The probability of class 1 as one nested SQL ``CASE`` expression.
+
+    ``features`` maps a tree field to the SQL name of its input column. The
+    expression is built as text and parsed once by Spark, which keeps the
+    driver-side cost linear in the number of nodes.
+    """
     children: dict = {}
-    by_id = {}
     for r in rows:
-        by_id[r["node_id"]] = r
         if r["parent_id"] is not None:
             children.setdefault(r["parent_id"], []).append(r)
     roots = [r for r in rows if r["parent_id"] is None]
     if len(roots) != 1:
         raise ValueError(f"a tree needs exactly one root, found {len(roots)}")
 
-    def leaf_value(r) -> Column:
+    def leaf_value(r) -> str:
         total = (r["count_0"] or 0) + (r["count_1"] or 0)
         if total == 0:
-            return F.lit(None).cast("double")
-        return F.lit(float(r["count_1"]) / float(total))
+            return "CAST(NULL AS DOUBLE)"
+        return _sql_number(float(r["count_1"]) / float(total))
 
-    def build(node) -> Column:
+    def build(node, depth: int) -> str:
+        if depth > 10_000:
+            raise ValueError("tree is too deep or has a cycle")
         kids = sorted(children.get(node["node_id"], []), key=lambda k: k["position"])
         if not kids:
             return leaf_value(node)
-        expr = None
+        parts = []
         for k in kids:
             op = k["operator"]
             if op == "true":
-                cond_pairs = [(F.lit(True), build(k))]
-            elif op == "lessOrEqual":
-                if k["field"] not in features:
-                    raise ValueError(f"unknown tree feature {k['field']!r}")
-                f = features[k["field"]]
-                cond_pairs = [
-                    (f.isNull(), F.lit(None).cast("double")),
-                    (f <= F.lit(float(k["threshold"])), build(k)),
-                ]
-            else:
-                raise ValueError(f"unsupported tree predicate {op!r}")
-            for cond, value in cond_pairs:
-                expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-            if op == "true":
+                parts.append(f"WHEN TRUE THEN {build(k, depth + 1)}")
                 break
-        return expr
+            if op != "lessOrEqual":
+                raise ValueError(f"unsupported tree predicate {op!r}")
+            if k["field"] not in features:
+                raise ValueError(f"unknown tree feature {k['field']!r}")
+            f = features[k["field"]]
+            parts.append(f"WHEN {f} IS NULL THEN CAST(NULL AS DOUBLE)")
+            parts.append(f"WHEN {f} <= {_sql_number(k['threshold'])} THEN {build(k, depth + 1)}")
+        return "CASE " + " ".join(parts) + " END"
+
+    return build(roots[0], 0)
+
 
-    return build(roots[0]).cast("double")
+def compile_tree(rows: list, features: dict[str, str]) -> Column:
+    """The probability of class 1 as a column, from :func:`compile_tree_sql`."""
+    return F.expr(compile_tree_sql(rows, features)).cast("double")
 
 
 def score_tree(
@@ -102,7 +110,7 @@ def score_tree(
     feats = tree_feature_columns(width)
     cols = {name: "_feat_" + name for name in feats}
     staged = df.select("*", *[feats[n].alias(cols[n]) for n in feats])
-    prob = compile_tree(load_tree(nodes, max_nodes), {n: F.col(c) for n, c in cols.items()})
+    prob = compile_tree(load_tree(nodes, max_nodes), {n: f"`{c}`" for n, c in cols.items()})
     return staged.select(*df.columns, prob.alias("probability"))
 
 
