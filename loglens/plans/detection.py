@@ -210,3 +210,28 @@ def stream_malicious_with_trained_model(spark: SparkSession, folder: str) -> Dat
     q.awaitTermination()
     return read_results(spark, f"{base}/store", "malicious").select("date", "timestamp", "value", "flagged")
 
+
+
+# Model table of categorical naive Bayes, in DuckDB terms.
+TRAIN_NAIVE_BAYES_SQL = """
+WITH f AS (
+  SELECT malicious AS c,
+         CASE WHEN method IS NULL THEN NULL WHEN method = '' THEN 0
+              ELSE ('0x' || left(hex(encode(method)), 8))::BIGINT END AS method,
+         httpCode::BIGINT AS httpCode,
+         CASE WHEN userAgent IS NULL THEN NULL WHEN userAgent = '' THEN 0
+              ELSE ('0x' || left(hex(encode(userAgent)), 8))::BIGINT END AS userAgent
+  FROM labelled_requests),
+long AS (
+  SELECT c, 'method' AS feature, method AS value FROM f WHERE method IS NOT NULL
+  UNION ALL SELECT c, 'httpCode', httpCode FROM f WHERE httpCode IS NOT NULL
+  UNION ALL SELECT c, 'userAgent', userAgent FROM f WHERE userAgent IS NOT NULL),
+pv AS (SELECT feature, value, count(*) FILTER (WHERE c = 0) AS n0, count(*) FILTER (WHERE c = 1) AS n1
+       FROM long GROUP BY feature, value),
+pf AS (SELECT feature, count(*) AS k, sum(n0) AS nf0, sum(n1) AS nf1 FROM pv GROUP BY feature)
+SELECT feature, value, 0 AS malicious, n0 AS n, ln((n0 + 1) / (nf0 + k)) AS log_prob FROM pv JOIN pf USING (feature)
+UNION ALL
+SELECT feature, value, 1, n1, ln((n1 + 1) / (nf1 + k)) FROM pv JOIN pf USING (feature)
+UNION ALL
+SELECT 'prior', NULL, c, count(*), ln(count(*) / (SELECT count(*) FROM f)) FROM f GROUP BY c
+"""

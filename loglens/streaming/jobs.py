@@ -313,9 +313,11 @@ def start_late_rows_report(
 ) -> StreamingQuery:
     """Count, per window, the requests a windowed stream drops as late.
 
-    Mirrors the watermark rule of the metric jobs: the watermark used for a
-    micro-batch is the largest event time of all earlier batches minus
-    ``delay_ms``, and a row is dropped when its window ends at or before it.
+    Mirrors how a windowed aggregation filters late rows when micro-batches
+    follow each other: batch k filters with the watermark of batch k-1,
+    which is the largest event time of the batches before k-1 minus
+    ``delay_ms``; a row is dropped when its window ends at or before it. A
+    row behind the watermark whose window is still open is kept.
     The running maximum is kept as a one-row table per batch under
     ``<sink>/_watermark``; late counts go to ``<sink>/late/batch=<id>``.
     """
@@ -328,16 +330,20 @@ def start_late_rows_report(
         return f"{root}/_watermark/batch={batch_id:012d}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = None
-        if batch_id > 0:
+        def running_max(k: int):
+            if k < 0:
+                return None
             try:
-                prev = spark.read.parquet(state_path(batch_id - 1)).first()["max_ts"]
+                return spark.read.parquet(state_path(k)).first()["max_ts"]
             except Exception:
-                prev = None
+                return None
+
+        prev = running_max(batch_id - 1)
+        filter_max = running_max(batch_id - 2)
         batch = batch.persist()
         try:
-            if prev is not None:
-                wm = prev - delay_ms
+            if filter_max is not None:
+                wm = filter_max - delay_ms
                 end = (F.floor(F.col("timestamp") / size_ms) + 1) * size_ms
                 late = batch.filter(end <= F.lit(wm)).groupBy(end.cast("bigint").alias("end_ms")).agg(
                     F.count(F.lit(1)).alias("dropped")
