@@ -126,14 +126,17 @@ def flag_malicious(df: DataFrame, nodes: DataFrame, threshold: float = 0.5) -> D
     return scored.select(*df.columns, flag_from_probability("probability", threshold).alias("malicious"))
 
 
-def tree_leaf_rules(nodes: DataFrame, checkpoint: bool = True, max_depth: int = 10_000) -> DataFrame:
+def tree_leaf_rules(nodes: DataFrame, checkpoint: bool = True, max_rounds: int = 64) -> DataFrame:
     """One rule per leaf: the conditions on its path from the root.
 
     Entering a 'lessOrEqual' child adds (field, threshold, le=true); entering
     a 'true' child adds (field, threshold, le=false) for each earlier sibling,
-    i.e. the tests that failed. The paths are built level by level with joins
-    of the frontier against the child edges; each level is checkpointed so
-    the plan stays small however deep the tree is.
+    i.e. the tests that failed. Paths are assembled by pointer jumping: every
+    node keeps a pointer to an ancestor and the conditions from that ancestor
+    down to itself; each round a self-join replaces the pointer by the
+    ancestor's own pointer and prepends the ancestor's conditions. Paths of
+    depth d are complete after about log2(d) rounds, each checkpointed so
+    the plan stays small.
     """
     n = nodes.select("node_id", "parent_id", "position", "field", "operator", "threshold", "count_0", "count_1")
     kids = n.filter(F.col("parent_id").isNotNull())
@@ -145,44 +148,43 @@ def tree_leaf_rules(nodes: DataFrame, checkpoint: bool = True, max_depth: int =
         F.array(F.struct(F.col("field"), F.col("threshold"), F.lit(True).alias("le"))),
     ).otherwise(
         F.transform(
-            F.filter(F.col("sibs"), lambda s: s["position"] < F.col("position")),
-            lambda s: F.struct(s["field"].alias("field"), s["threshold"].alias("threshold"), F.lit(False).alias("le")),
+            F.filter(F.col("sibs"), lambda x: x["position"] < F.col("position")),
+            lambda x: F.struct(x["field"].alias("field"), x["threshold"].alias("threshold"), F.lit(False).alias("le")),
         )
     )
-    edges = kids.join(sibs, "parent_id").select(
-        F.col("parent_id").alias("_parent"), F.col("node_id").alias("_child"), step.alias("_step")
-    )
-    frontier = n.filter(F.col("parent_id").isNull()).select(
+    empty = F.array().cast("array<struct<field:string,threshold:double,le:boolean>>")
+    state = n.join(sibs, "parent_id", "left").select(
         "node_id",
-        F.lit(0).alias("depth"),
-        F.array().cast("array<struct<field:string,threshold:double,le:boolean>>").alias("conditions"),
+        F.col("parent_id").alias("anc"),
+        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"),
+        F.when(F.col("parent_id").isNull(), empty).otherwise(step).alias("conds"),
     )
-    levels = []
-    depth = 0
-    while True:
+    for _ in range(max_rounds):
         if checkpoint:
-            frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
+            state = state.checkpoint(eager=True)
+        if state.filter(F.col("anc").isNotNull()).isEmpty():
             break
-        levels.append(frontier)
-        depth += 1
-        if depth > max_depth:
-            raise ValueError("tree is deeper than max_depth or has a cycle")
-        frontier = frontier.join(edges, F.col("node_id") == F.col("_parent")).select(
-            F.col("_child").alias("node_id"),
-            (F.col("depth") + 1).alias("depth"),
-            F.concat("conditions", "_step").alias("conditions"),
+        up = state.select(
+            F.col("node_id").alias("_up"), F.col("anc").alias("_up_anc"),
+            F.col("depth").alias("_up_depth"), F.col("conds").alias("_up_conds"),
+        )
+        j = state.join(up, F.col("anc") == F.col("_up"), "left")
+        moved = F.col("anc").isNotNull()
+        state = j.select(
+            "node_id",
+            F.when(moved, F.col("_up_anc")).alias("anc"),
+            F.when(moved, F.col("depth") + F.col("_up_depth")).otherwise(F.col("depth")).alias("depth"),
+            F.when(moved, F.concat("_up_conds", "conds")).otherwise(F.col("conds")).alias("conds"),
         )
-    paths = levels[0]
-    for lv in levels[1:]:
-        paths = paths.unionByName(lv)
-    leaves = n.join(edges, F.col("node_id") == F.col("_parent"), "left_anti")
+    else:
+        raise ValueError("tree paths did not resolve: the parent links form a cycle or are too deep")
+    leaves = n.join(kids.select(F.col("parent_id").alias("node_id")).distinct(), "node_id", "left_anti")
     total = F.col("count_0") + F.col("count_1")
     prob = F.when(total > 0, F.col("count_1").cast("double") / total.cast("double"))
-    return leaves.join(paths, "node_id").select(
+    return leaves.join(state, "node_id").select(
         F.col("node_id").alias("leaf_id"),
         F.col("depth").cast("int").alias("depth"),
-        "conditions",
+        F.col("conds").alias("conditions"),
         prob.alias("probability"),
         F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("flag"),
     )
