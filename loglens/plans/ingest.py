@@ -25,6 +25,31 @@ def parse_access_lines(spark: SparkSession, folder: str) -> DataFrame:
     return p.parse_access(read_table(spark, folder, "log_envelopes"))
 
 
+# Combined-format access parsing in DuckDB terms.
+PARSE_ACCESS_LINES_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(message,
+    '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]*)" ([0-9]+) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?$',
+    ['ip', 'ident', 'user', 'ts', 'method', 'path', 'ver', 'code', 'bytes', 'ref', 'agent']) AS g,
+    regexp_matches(message,
+    '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]*)" ([0-9]+) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?$') AS ok
+  FROM log_envelopes WHERE list_contains(tags, 'access')
+), t AS (
+  SELECT g, epoch_ms(coalesce(try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S.%g %z'),
+                              try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z'))) AS ms
+  FROM m
+  WHERE ok AND regexp_matches(g.ts, '^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})? [+-][0-9]{4}$')
+)
+SELECT g.ip AS ip, g.user AS "user", ms AS "timestamp", g.method AS method, g.path AS path, g.ver AS httpVersion,
+       TRY_CAST(g.code AS INTEGER) AS httpCode,
+       CASE WHEN g.bytes = '-' THEN NULL ELSE TRY_CAST(g.bytes AS INTEGER) END AS bytes,
+       g.ref AS referer, g.agent AS userAgent
+FROM t
+WHERE ms IS NOT NULL AND TRY_CAST(g.code AS INTEGER) IS NOT NULL
+  AND (g.bytes = '-' OR TRY_CAST(g.bytes AS INTEGER) IS NOT NULL)
+"""
+
+
 def parse_access_lines_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Access lines parsed by token position."""
     return p.parse_access(read_table(spark, folder, "log_envelopes"), dialect="positional")
@@ -35,6 +60,22 @@ def parse_client_lines(spark: SparkSession, folder: str) -> DataFrame:
     return p.parse_client(read_table(spark, folder, "log_envelopes"))
 
 
+# Client-line parsing in DuckDB terms.
+PARSE_CLIENT_LINES_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(message,
+    '^([0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([^ ]+) ([^ ]+) ([^ ]+): user=([^ ]+) resource=([^ ]+?)\r?$',
+    ['ts', 'cls', 'thread', 'level', 'user', 'res']) AS g,
+    regexp_matches(message,
+    '^([0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) ([^ ]+) ([^ ]+) ([^ ]+): user=([^ ]+) resource=([^ ]+?)\r?$') AS ok
+  FROM log_envelopes WHERE list_contains(tags, 'client')
+)
+SELECT epoch_ms(try_strptime(g.ts, '%d.%m.%Y %H:%M:%S.%g')) AS "timestamp", g.cls AS javaFile, g.thread AS thread,
+       g.level AS logLevel, g.user AS "user", g.res AS resource
+FROM m WHERE ok AND try_strptime(g.ts, '%d.%m.%Y %H:%M:%S.%g') IS NOT NULL
+"""
+
+
 def parse_client_lines_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Client lines parsed by token position."""
     return p.parse_client(read_table(spark, folder, "log_envelopes"), dialect="positional")

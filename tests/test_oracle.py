@@ -14,6 +14,8 @@ CASES = [
     ("stream_latency_metrics", metrics.stream_latency_metrics, metrics.STREAM_LATENCY_METRICS_SQL),
     ("latency_by_section", metrics.latency_by_section, metrics.LATENCY_BY_SECTION_SQL),
     ("route_by_tag", ingest.route_by_tag, ingest.ROUTE_BY_TAG_SQL),
+    ("parse_access_lines", ingest.parse_access_lines, ingest.PARSE_ACCESS_LINES_SQL),
+    ("parse_client_lines", ingest.parse_client_lines, ingest.PARSE_CLIENT_LINES_SQL),
     ("relay_envelopes", ingest.relay_envelopes, ingest.RELAY_ENVELOPES_SQL),
     ("risk_scores", detection.risk_scores, detection.RISK_SCORES_SQL),
     ("read_result_store", dashboard.read_result_store, dashboard.READ_RESULT_STORE_SQL),
