@@ -41,9 +41,39 @@ def relay_envelope(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _access_fields(message: Column) -> tuple[dict, Column]:
-    g = {i: F.regexp_extract(message, ACCESS_LINE, i) for i in range(1, 12)}
-    matched = message.rlike(ACCESS_LINE)
+_SEP = "\u0000"
+
+
+def _item(arr: Column, i: int) -> Column:
+    """Element ``i`` (0-based) of a staged array, null when missing.
+
+    ``try_element_at`` is not a field extraction, so the optimizer keeps the
+    staged array as one computed column instead of inlining it into every
+    element read.
+    """
+    return F.try_element_at(arr, F.lit(i + 1))
+
+
+def _groups(message: Column, pattern: str, count: int, name: str) -> tuple[dict, dict, Column]:
+    """All capture groups of ``pattern`` from one regex pass, staged as column ``name``.
+
+    The groups are rewritten into one string joined by NUL characters and
+    split again, so each line is matched once rather than once per group; a
+    line that does not match stays whole and splits into one piece. A line
+    that itself holds a NUL falls back to one extraction per group.
+    """
+    template = _SEP.join(f"${i}" for i in range(1, count + 1))
+    fast = F.split(F.regexp_replace(message, pattern, template), _SEP, -1)
+    slow = F.when(
+        message.rlike(pattern), F.array(*[F.regexp_extract(message, pattern, i) for i in range(1, count + 1)])
+    )
+    parts = F.when(message.contains(_SEP), slow).otherwise(fast)
+    matched = F.coalesce(F.size(F.col(name)) == count, F.lit(False))
+    return {name: parts}, {i: _item(F.col(name), i - 1) for i in range(1, count + 1)}, matched
+
+
+def _access_fields(message: Column, tz: str = "UTC"):
+    stage, g, matched = _groups(message, ACCESS_LINE, 11, "_acc_g")
     ts = F.when(g[4].rlike(ACCESS_TIME_SHAPE), access_time(g[4]))
     code = F.when(g[8].rlike("^[0-9]+$"), g[8].try_cast("int"))
     byte_ok = (g[9] == "-") | g[9].rlike("^[0-9]+$")
@@ -67,12 +97,11 @@ def _access_fields(message: Column) -> tuple[dict, Column]:
         .when(code.isNull(), "status is not an integer")
         .when(~byte_ok | (nbytes.isNull() & (g[9] != "-")), "byte count is not an integer or '-'")
     )
-    return fields, reason
+    return stage, fields, reason
 
 
-def _client_fields(message: Column, tz: str) -> tuple[dict, Column]:
-    g = {i: F.regexp_extract(message, CLIENT_LINE, i) for i in range(1, 7)}
-    matched = message.rlike(CLIENT_LINE)
+def _client_fields(message: Column, tz: str = "UTC"):
+    stage, g, matched = _groups(message, CLIENT_LINE, 6, "_cli_g")
     ts = client_time(g[1], tz)
     fields = {
         "timestamp": ts,
@@ -87,21 +116,23 @@ def _client_fields(message: Column, tz: str) -> tuple[dict, Column]:
         .when(~matched, "line does not match the client format")
         .when(ts.isNull(), "time is not a valid client-log time")
     )
-    return fields, reason
+    return stage, fields, reason
 
 
-def _positional_access_fields(message: Column) -> tuple[dict, Column]:
-    stripped = F.translate(message, '"[]', "")
-    p = java_split(stripped, " ")
-    quoted = java_split(message, '"')
+def _positional_access_fields(message: Column, tz: str = "UTC"):
+    stage = {
+        "_pacc_p": java_split(F.translate(message, '"[]', ""), " "),
+        "_pacc_q": java_split(message, '"'),
+    }
+    p = F.col("_pacc_p")
+
     def piece(i):
-        return F.get(p, i)
+        return _item(p, i)
 
-    ts_text = F.concat_ws(" ", piece(3), piece(4))
-    ts = access_time(ts_text)
+    ts = access_time(F.concat_ws(" ", piece(3), piece(4)))
     code = strict_int(piece(8))
     nbytes = strict_int(piece(9))
-    agent = F.get(quoted, 5)
+    agent = _item(F.col("_pacc_q"), 5)
     fields = {
         "ip": piece(0),
         "user": piece(2),
@@ -122,22 +153,23 @@ def _positional_access_fields(message: Column) -> tuple[dict, Column]:
         .when(code.isNull(), "status is not an integer")
         .when(nbytes.isNull(), "byte count is not an integer")
     )
-    return fields, reason
+    return stage, fields, reason
+
 
+def _positional_client_fields(message: Column, tz: str = "UTC"):
+    stage = {"_pcli_p": java_split(message, " ")}
+    p = F.col("_pcli_p")
 
-def _positional_client_fields(message: Column, tz: str) -> tuple[dict, Column]:
-    p = java_split(message, " ")
     def piece(i):
-        return F.get(p, i)
+        return _item(p, i)
 
     def after_eq(c):
         return F.get(F.split(c, "=", -1), 1)
 
+    ts_text = F.concat_ws(" ", piece(0), piece(1))
     ts = F.when(
-        F.concat_ws(" ", piece(0), piece(1)).rlike(
-            r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-        ),
-        client_time(F.concat_ws(" ", piece(0), piece(1)), tz),
+        ts_text.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"),
+        client_time(ts_text, tz),
     )
     u, r = piece(5), piece(6)
     fields = {
@@ -155,12 +187,12 @@ def _positional_client_fields(message: Column, tz: str) -> tuple[dict, Column]:
         .when(~u.contains("="), "user piece has no '='")
         .when(~r.contains("="), "resource piece has no '='")
     )
-    return fields, reason
+    return stage, fields, reason
 
 
 _DIALECTS = {
-    ("access", "combined"): lambda m, tz: _access_fields(m),
-    ("access", "positional"): lambda m, tz: _positional_access_fields(m),
+    ("access", "combined"): _access_fields,
+    ("access", "positional"): _positional_access_fields,
     ("client", "combined"): _client_fields,
     ("client", "positional"): _positional_client_fields,
 }
@@ -170,19 +202,30 @@ _COLUMNS = {"access": ACCESS_COLUMNS, "client": CLIENT_COLUMNS}
 def with_parse(
     envelopes: DataFrame, log: str, dialect: str = "combined", tz: str = "UTC"
 ) -> DataFrame:
-    """Envelopes plus the parsed record columns and ``reject_reason`` (null if accepted)."""
-    fields, reason = _DIALECTS[(log, dialect)](F.col("message"), tz)
-    return envelopes.select(
-        "*",
+    """Envelopes plus the parsed record columns and ``reject_reason`` (null if accepted).
+
+    Token arrays are staged in a first projection so each line is split or
+    matched once; the fields are then read from them.
+    """
+    stage, fields, reason = _DIALECTS[(log, dialect)](F.col("message"), tz)
+    staged = envelopes.select("*", *[c.alias(n) for n, c in stage.items()])
+    return staged.select(
+        *envelopes.columns,
         *[fields[c].alias("_f_" + c) for c in _COLUMNS[log]],
         reason.alias("reject_reason"),
     )
 
 
 def _accepted(parsed: DataFrame, log: str) -> DataFrame:
-    return parsed.filter(F.col("reject_reason").isNull()).select(
-        *[F.col("_f_" + c).alias(c) for c in _COLUMNS[log]]
-    )
+    """The accepted records of a parsed frame.
+
+    Records leave through an explode of a zero- or one-element array rather
+    than a filter: a filter on the reject reason would be pushed below the
+    staging projection and match every line a second time.
+    """
+    rec = F.struct(*[F.col("_f_" + c).alias(c) for c in _COLUMNS[log]])
+    keep = F.array_compact(F.array(F.when(F.col("reject_reason").isNull(), rec)))
+    return parsed.select(F.explode(keep).alias("_r")).select("_r.*")
 
 
 def parse_access(envelopes: DataFrame, dialect: str = "combined", strict: bool = False) -> DataFrame:
@@ -228,8 +271,14 @@ def parse_rejects(
     tags = F.col("tags")
     has_access = F.coalesce(F.array_contains(tags, F.lit("access")), F.lit(False))
     has_client = F.coalesce(F.array_contains(tags, F.lit("client")), F.lit(False))
-    _, access_reason = _DIALECTS[("access", dialect)](F.col("message"), tz)
-    _, client_reason = _DIALECTS[("client", dialect)](F.col("message"), tz)
+    a_stage, _, access_reason = _DIALECTS[("access", dialect)](F.col("message"), tz)
+    c_stage, _, client_reason = _DIALECTS[("client", dialect)](F.col("message"), tz)
+    # Each parser's tokens are only computed for envelopes carrying its tag.
+    staged = envelopes.select(
+        "*",
+        *[F.when(has_access, c).alias(n) for n, c in a_stage.items()],
+        *[F.when(has_client, c).alias(n) for n, c in c_stage.items()],
+    )
 
     def entry(tag, reason):
         return F.struct(F.lit(tag).cast("string").alias("tag"), reason.alias("reason"))
@@ -241,7 +290,7 @@ def parse_rejects(
     )
     found = F.filter(candidates, lambda x: x.isNotNull())
     return (
-        envelopes.select("ingest_time", "message", "path", "host", F.explode(found).alias("_r"))
+        staged.select("ingest_time", "message", "path", "host", F.explode(found).alias("_r"))
         .select(
             F.col("_r.tag").alias("tag"),
             "ingest_time",
@@ -262,7 +311,10 @@ def parse_with_rejects(
     and both outputs are written from it.
     """
     parsed = with_parse(route_by_tag(envelopes, log), log, dialect, tz)
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
+    bad = F.struct(
         F.lit(log).alias("tag"), "ingest_time", "message", "path", "host", F.col("reject_reason").alias("reason")
     )
+    rejects = parsed.select(
+        F.explode(F.array_compact(F.array(F.when(F.col("reject_reason").isNotNull(), bad)))).alias("_r")
+    ).select("_r.*")
     return _accepted(parsed, log), rejects

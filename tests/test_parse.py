@@ -98,3 +98,9 @@ def test_every_envelope_is_accounted_for(spark, odd):
         ~F.coalesce(F.array_contains("tags", "access"), F.lit(False)) & ~F.coalesce(F.array_contains("tags", "client"), F.lit(False))
     ).count()
     assert rej.filter(F.col("tag").isNull()).count() == neither
+
+
+def test_line_holding_a_nul_character_still_parses(spark):
+    env = envelopes(spark, [("access", ACCESS_LINE.replace("Curl/7.68", "Curl\u00007.68"))])
+    rows = parse_access(env).collect()
+    assert len(rows) == 1 and rows[0].userAgent == "Curl\u00007.68" and rows[0].httpCode == 400
