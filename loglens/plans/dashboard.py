@@ -1,5 +1,7 @@
 """The result store's read path and backfills."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,14 +120,15 @@ def _seeded_store(spark: SparkSession, folder: str) -> str:
 def backfill(store: str, metric: str, recomputed: DataFrame, batch_id: str | None = None) -> None:
     """Upsert recomputed window results as a new version of their keys.
 
-    Keys not recomputed keep their stored values; no key is deleted. The
-    batch id defaults to one derived from the metric, so running the same
-    backfill again replaces its own batch and changes nothing.
+    Keys not recomputed keep their stored values; no key is deleted. Each
+    run is a new batch whose rows carry a newer version, so running the
+    same backfill again stores the same values once more and reads back
+    unchanged.
     """
     rows = recomputed.withColumn("metric", F.lit(metric))
     if "date" not in rows.columns:
         rows = rows.withColumn("date", utc_date("timestamp"))
-    upsert_results(stamp_versions(rows, 0), store, batch_id or f"backfill-{metric}")
+    upsert_results(stamp_versions(rows, 0), store, batch_id or f"backfill-{metric}-{uuid.uuid4().hex}")
 
 
 def backfill_popular_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,7 +186,7 @@ def run_naive_bayes_holdout(spark: SparkSession, source: str, output: str | None
         "majority_accuracy",
     )
     if output:
-        out.write.mode("overwrite").json(output)
+        out.write.mode("errorifexists").json(output)
     return out
 
 

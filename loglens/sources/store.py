@@ -1,10 +1,10 @@
 """The metric result store: versioned Parquet partitioned by metric and date.
 
 Layout: ``<store>/metric=<m>/date=<d>/batch=<b>/part-*.parquet``. Every row
-carries its version, ``(written_at, write_id)``. An upsert writes one batch
-with dynamic partition overwrite, so only the ``(metric, date, batch)``
-folders of that batch are replaced: retrying or replaying a batch rewrites
-the same files and changes nothing. Reads keep, per key, the row with the
+carries its version, ``(written_at, write_id)``. An upsert appends one batch
+and then records it under ``<store>/_batches/<b>``; replaying a recorded
+batch id is skipped, so retries and replays change nothing and no file is
+ever deleted. Reads keep, per key, the row with the
 greatest version, so the last write wins without rewriting older files.
 Range reads prune on ``date`` and ``metric`` folders.
 """
@@ -63,22 +63,36 @@ def stamp_versions(df: DataFrame, write_id: int | Column, written_at: Column | N
     )
 
 
-def upsert_results(df: DataFrame, store: str, batch_id: str) -> None:
-    """Write one batch of result rows into the store.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the session."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_results(df: DataFrame, store: str, batch_id: str) -> bool:
+    """Write one batch of result rows into the store; False if it was already written.
 
     ``df`` holds ``metric``, key and value columns and the version columns
-    ``written_at`` and ``write_id``. ``batch_id`` names the batch; writing the
-    same batch id again replaces that batch's files, so retries and replays
-    are idempotent.
+    ``written_at`` and ``write_id``. Nothing is ever deleted: rows are
+    appended under ``batch=<batch_id>`` folders, and a marker written after
+    the rows records the batch as committed, so a replayed batch id is
+    skipped. A retry after a crash between the rows and the marker appends
+    the same rows again, which reads back to the same latest values.
     """
+    marker = f"{store.rstrip('/')}/_batches/{batch_id}"
+    spark = df.sparkSession
+    if path_exists(spark, marker):
+        return False
     (
         _conform(df)
         .withColumn("batch", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("metric", "date", "batch")
         .parquet(store)
     )
+    spark.createDataFrame([(str(batch_id),)], "batch string").write.mode("errorifexists").json(marker)
+    return True
 
 
 def latest_per_key(

@@ -3,8 +3,8 @@
 Every job takes its source, sink and checkpoint locations, fails at once
 with a clear message when one is missing, keeps read positions and operator
 state in its checkpoint, and writes each micro-batch exactly once: file
-sinks commit through their log, and ``foreachBatch`` sinks overwrite a
-folder named by the batch id, so a retried batch replaces its own output.
+sinks commit through their log, and ``foreachBatch`` sinks write a folder
+named by the checkpoint and batch id once, so a retried batch is skipped.
 
 Sources are either a folder of Parquet tables (``source_table`` picks the
 files named ``<table>.parquet``) or a topic of JSON messages
@@ -24,7 +24,7 @@ from loglens.operators import parse as p
 from loglens.operators.learn import load_model, score_with_model
 from loglens.operators.tree import flag_from_probability, score_tree
 from loglens.schemas import ACCESS, ACCESS_COLUMNS, CLIENT, ENVELOPE
-from loglens.sources.store import stamp_versions, upsert_results
+from loglens.sources.store import path_exists, stamp_versions, upsert_results
 from loglens.sources.tables import read_table_stream
 from loglens.sources.topics import decode_records, encode_records, read_topic
 
@@ -216,12 +216,20 @@ def start_copy(
     )
 
 
-def _write_batch_folder(df: DataFrame, folder: str, batch: str, fmt: str) -> None:
+def write_batch_once(df: DataFrame, folder: str, batch: str, fmt: str = "parquet") -> None:
+    """Write ``df`` under ``<folder>/batch=<batch>`` unless that batch was committed.
+
+    A committed batch has its ``_SUCCESS`` file; a retried micro-batch then
+    writes nothing, and nothing is deleted.
+    """
     target = f"{folder.rstrip('/')}/batch={batch}"
+    if path_exists(df.sparkSession, target + "/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
     if fmt == "text":
-        df.write.mode("overwrite").text(target)
+        writer.text(target)
     else:
-        df.write.mode("overwrite").parquet(target)
+        writer.parquet(target)
 
 
 def start_parser(
@@ -241,7 +249,7 @@ def start_parser(
 
     Each micro-batch is parsed once (persisted), its records published to
     ``sink`` and its rejected envelopes written to ``rejects``, both in
-    folders named by the batch id, so a retried batch replaces its output.
+    folders named by the batch id and written once, so a retry adds nothing.
     """
     return start_ingest(
         spark, source,
@@ -283,12 +291,12 @@ def start_ingest(
             for log in logs:
                 records, bad = p.parse_with_rejects(batch, log, dialect, tz)
                 cols = ACCESS_COLUMNS if log == "access" else [f.name for f in CLIENT.fields]
-                _write_batch_folder(encode_records(records, cols), sinks[log], name, "text")
+                write_batch_once(encode_records(records, cols), sinks[log], name, "text")
                 rejected = bad if rejected is None else rejected.unionByName(bad)
             if set(logs) == {"access", "client"}:
                 untagged = p.parse_rejects(batch, dialect, tz).filter(F.col("tag").isNull())
                 rejected = rejected.unionByName(untagged)
-            _write_batch_folder(rejected, rejects, name, "parquet")
+            write_batch_once(rejected, rejects, name, "parquet")
         finally:
             batch.unpersist()
 
@@ -348,12 +356,12 @@ def start_late_rows_report(
                 late = batch.filter(end <= F.lit(wm)).groupBy(end.cast("bigint").alias("end_ms")).agg(
                     F.count(F.lit(1)).alias("dropped")
                 )
-                late.select(F.timestamp_millis("end_ms").alias("timestamp"), "dropped").write.mode("overwrite").parquet(
-                    f"{root}/late/batch={batch_id:012d}"
+                write_batch_once(
+                    late.select(F.timestamp_millis("end_ms").alias("timestamp"), "dropped"), f"{root}/late", f"{batch_id:012d}"
                 )
             cur = batch.agg(F.max("timestamp").alias("m")).first()["m"]
             best = max(v for v in (prev, cur) if v is not None) if (prev is not None or cur is not None) else None
-            spark.createDataFrame([(best,)], "max_ts bigint").write.mode("overwrite").parquet(state_path(batch_id))
+            write_batch_once(spark.createDataFrame([(best,)], "max_ts bigint"), f"{root}/_watermark", f"{batch_id:012d}")
         finally:
             batch.unpersist()
 
