@@ -28,7 +28,7 @@ from loglens.sources.store import path_exists, stamp_versions, upsert_results
 from loglens.sources.tables import read_table_stream
 from loglens.sources.topics import decode_records, encode_records, read_topic
 
-# The reference deployment checkpoints every two minutes.
+# Metric jobs checkpoint every two minutes by default.
 DEFAULT_TRIGGER = {"processingTime": "120 seconds"}
 
 

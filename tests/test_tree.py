@@ -7,7 +7,7 @@ from loglens.schemas import ACCESS, TREE_NODE
 from loglens.sources.tables import read_table
 
 # A small tree in node-table form: status first, then agent and method, then time.
-FIXTURE = [
+SMALL_TREE = [
     (0, None, 1, None, "true", None, 110, 34),
     (1, 0, 1, "httpCode", "lessOrEqual", 300.5, 100, 0),
     (2, 0, 2, None, "true", None, 10, 34),
@@ -24,8 +24,8 @@ def req(ts, method, code, agent):
     return (None, "u", ts, method, "/", "1.1", code, 1, "", agent)
 
 
-def test_fixture_tree_matches_hand_written_case(spark):
-    nodes = spark.createDataFrame(FIXTURE, TREE_NODE)
+def test_small_tree_matches_hand_written_case(spark):
+    nodes = spark.createDataFrame(SMALL_TREE, TREE_NODE)
     rows = [
         req(1586625607000, "GET", 200, "Mozilla/5.0"),
         req(1586625607000, "DELETE", 404, "Curl/7.68"),
