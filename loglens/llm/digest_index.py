@@ -68,3 +68,15 @@ class DigestIndex:
             (F.col("known").isNull() & F.col("doc_id").eqNullSafe(keep)).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
+
+    def keep_new(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that :meth:`deduplicate` keeps, with all their columns.
+
+        Rows that repeat a kept document's id and text are reduced to one.
+        """
+        kept = self.deduplicate(docs).filter("kept").groupBy(F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest")).agg(F.count("*").alias("_copies"))
+        digest = F.unhex(F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256))
+        rows = docs.withColumn("_digest", digest)
+        rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")))
+        repeated = rows.filter("_copies > 1").dropDuplicates(["_kept_id", "_kept_digest"])
+        return rows.filter("_copies = 1").unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -186,3 +186,10 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, n: int = WO
     named = alike.select("digest", "doc_id").join(groups, alike["doc_id"] == groups["node"], "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
     result = sets.select("doc_id", "n_shingles", "digest").join(materialise(named, "set-components"), "digest", "left")
     return result.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+
+
+def keep_one_of_similar(docs: DataFrame, similarity: int = SIMILARITY, n: int = WORDS) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its group of similar documents; rows without an id stay."""
+    groups = similar_documents(docs, similarity, n)
+    spare = materialise(groups.filter("component_id < doc_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(spare, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

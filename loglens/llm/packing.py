@@ -57,30 +57,60 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> Data
     return cut_rows.withColumn("piece", F.col("piece").cast("int"))
 
 
-def fillings(counts: np.ndarray, room: int, waste: int) -> list[tuple[int, ...]]:
-    """Ways to fill ``room`` that waste at most ``waste``, those with the largest pieces first.
+def complete(have: list[int], fits: list[int], used: dict[int, int], left: int) -> int:
+    """Add to ``used`` the largest pieces that still fit, again and again; returns the room that stays empty."""
+    top = left
+    while left and top and (p := fits[min(left, top)]):
+        if free := min(have[p] - used.get(p, 0), left // p):
+            used[p] = used.get(p, 0) + free
+            left -= free * p
+        top = p - 1
+    return left
+
+
+def improve(have: list[int], fits: list[int], used: dict[int, int], left: int) -> int:
+    """Swap pieces until no filling dominates this one by a larger piece in place of one, or one piece in place of two."""
+    swapped = True
+    while swapped and left:
+        swapped = False
+        parts = sorted(used, reverse=True)
+        groups = [(p,) for p in parts] + [(p, q) for i, p in enumerate(parts) for q in parts[i:] if p != q or used[p] > 1]
+        for group in groups:
+            total = sum(group)
+            q = fits[total + left]
+            if q > total and have[q] > used.get(q, 0):
+                for p in group:
+                    used[p] -= 1
+                    if not used[p]:
+                        del used[p]
+                used[q] = used.get(q, 0) + 1
+                left = complete(have, fits, used, left + total - q)
+                swapped = True
+                break
+    return left
+
+
+def fillings(counts: np.ndarray, room: int, waste: int, branches: int = BRANCHES) -> list[tuple[int, ...]]:
+    """Undominated ways to fill ``room`` that waste at most ``waste``, best fit first.
 
-    A filling is its largest piece and, again and again, the largest that still
-    fits. A single piece that fills the room exactly dominates all others.
-    Small pieces are left for later, when only they fit.
+    Each starts from another one of the largest pieces that fit. A single piece
+    that fills the room exactly dominates all others.
     """
     if room == 0 or not counts[1 : room + 1].any():
-        return [()]
+        return [()] if room <= waste else []
     if counts[room]:
         return [(room,)]
-    fits = np.maximum.accumulate(np.where(counts[: room + 1] > 0, np.arange(room + 1), 0))
-    first = np.flatnonzero(counts[: room + 1])[::-1]
-    first = first[first > 0]
-    chosen, left = [first], room - first
-    while (more := fits[np.minimum(left, chosen[-1])]).any():
-        chosen.append(more)
-        left = left - more
-    found = []
-    for i in np.flatnonzero(left <= waste)[:BRANCHES]:
-        parts = tuple(int(c[i]) for c in chosen if c[i])
-        if all(parts.count(p) <= counts[p] for p in set(parts)):
-            found.append(parts)
-    return found
+    have = counts[: room + 1].tolist()
+    fits = np.maximum.accumulate(np.where(counts[: room + 1] > 0, np.arange(room + 1), 0)).tolist()
+    found, first = {}, fits[room]
+    while first and len(found) < branches:
+        used = {first: 1}
+        left = improve(have, fits, used, complete(have, fits, used, room - first))
+        if left <= waste:
+            found.setdefault(tuple(p for p in sorted(used, reverse=True) for _ in range(used[p])), left)
+        branches -= left > waste
+        first = fits[first - 1]
+    return sorted(found, key=found.get)
 
 
 def bound(counts: np.ndarray, size: int) -> int:

@@ -65,20 +65,31 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return (np.log(good / good.sum()) - np.log(every / every.sum())).astype(np.float32)
 
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def measure(column: pa.Array, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Base measures and log-likelihood ratio of whole texts. Texts under four bytes have ratio 0."""
+    texts = Texts.of(column)
+    found, offsets = features(texts)
+    return base_measures(texts), per_document(weights[found], offsets) / np.maximum(np.diff(offsets), 1)
+
+
+def base_failed(n_words, n_repeat_words):
+    """Whether texts break the base rules, for arrays and for columns."""
+    return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED * n_words)
+
+
 def with_ratio(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, base measures and ``log_ratio`` of every whole text. Texts under four bytes have ratio 0."""
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    """``doc_id``, base measures and ``log_ratio`` of every whole text."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", BATCH_BYTES):
-            texts = Texts.of(batch["text"])
-            found, offsets = features(texts)
-            ratio = per_document(weights[found], offsets) / np.maximum(np.diff(offsets), 1)
-            columns = [pa.array(x, pa.int64()) for x in base_measures(texts)]
-            yield pa.record_batch([batch["doc_id"], *columns, pa.array(ratio, pa.float64())], names=["doc_id", *names, "log_ratio"])
+            base, ratio = measure(batch["text"], weights)
+            yield pa.record_batch([batch["doc_id"], *[pa.array(x, pa.int64()) for x in base], pa.array(ratio, pa.float64())], names=["doc_id", *MEASURES, "log_ratio"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, {' long, '.join(names)} long, log_ratio double")
+    return docs.select("doc_id", "text").mapInArrow(measured, f"doc_id {kind}, {' long, '.join(MEASURES)} long, log_ratio double")
 
 
 def base_measures(texts: Texts) -> list[np.ndarray]:
@@ -117,18 +128,14 @@ def base_measures(texts: Texts) -> list[np.ndarray]:
     return [n_words, chars, symbols, dup_lines, repeated]
 
 
-def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> DataFrame:
-    """Decide for every document whether it stays.
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> tuple[np.ndarray, float]:
+    """Log ratio of each feature, and the least mean ratio of a document that stays.
 
-    Returns ``doc_id``, the base measures, ``base_failed`` (under 20 words, or
-    over 30 % of them in repeated runs), ``log_ratio`` and ``kept``. ``labels``
-    holds ``doc_id``, ``quality`` and ``toxic``; up to ``sample`` documents of
-    quality 1 that aren't toxic, chosen by hash, are the trusted text. The
-    threshold is the ratio that a share ``lost`` of them lies under, so it
-    doesn't depend on how much bad text there is. Counts of all text cover every
-    document. Without any trusted document only the base rules decide. A null text is
-    empty and fails, repeated rows are judged alike, other columns aren't read,
-    an empty table gives no rows.
+    ``labels`` holds ``doc_id``, ``quality`` and ``toxic``; up to ``sample``
+    documents of quality 1 that aren't toxic, chosen by hash, are the trusted
+    text. The threshold is the ratio that a share ``lost`` of them lies under,
+    so it doesn't depend on how much bad text there is. Counts of all text cover
+    every document. Without any trusted document all ratios pass.
     """
     good = (
         labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
@@ -139,7 +146,29 @@ def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float
     weights = log_ratios(docs, trusted)
     ratios = with_ratio(trusted, weights).filter(f"n_words >= {LEAST_WORDS}")
     threshold = ratios.agg(F.percentile_approx("log_ratio", lost, 10_000)).first()[0]
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    judged = with_ratio(docs, weights).withColumn("base_failed", failed)
-    passed = F.lit(True) if threshold is None else F.col("log_ratio") >= threshold
-    return judged.withColumn("kept", ~F.col("base_failed") & passed)
+    return weights, -np.inf if threshold is None else threshold
+
+
+def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> DataFrame:
+    """Decide for every document whether it stays; :func:`learn` tells what from.
+
+    Returns ``doc_id``, the base measures, ``base_failed`` (under 20 words, or
+    over 30 % of them in repeated runs), ``log_ratio`` and ``kept``. A null text is
+    empty and fails, repeated rows are judged alike, other columns aren't read,
+    an empty table gives no rows.
+    """
+    weights, threshold = learn(docs, labels, sample, lost)
+    judged = with_ratio(docs, weights).withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= F.lit(float(threshold))))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns, filtered where they are read."""
+    weights, threshold = learn(docs, labels, sample, lost)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", BATCH_BYTES):
+            (n_words, *_, n_repeat_words), ratio = measure(batch["text"], weights)
+            yield batch.filter(pa.array(~base_failed(n_words, n_repeat_words) & (ratio >= threshold)))
+
+    return docs.mapInArrow(good, docs.schema)

@@ -53,11 +53,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def new_digest_index(spark: SparkSession) -> digest_index.DigestIndex:
+    """An empty index in the shared scratch folder."""
+    path = scratch_dir(spark, "digest-index")
+    return digest_index.DigestIndex(spark, path, path.rpartition("/")[2].replace("-", "_"))
+
+
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for every text, decided with a new digest index."""
-    path = scratch_dir(spark, "digest-index")
-    index = digest_index.DigestIndex(spark, path, path.rpartition("/")[2].replace("-", "_"))
-    return index.deduplicate(read_table(spark, folder, "documents"))
+    return new_digest_index(spark).deduplicate(read_table(spark, folder, "documents"))
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
