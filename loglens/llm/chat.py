@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import materialise
 
-ROLE = F.coalesce("role", F.lit("user"))
-TEXT = F.coalesce("text", F.lit(""))
+
+def role() -> Column:
+    return F.coalesce("role", F.lit("user"))
+
+
+def body() -> Column:
+    return F.coalesce("text", F.lit(""))
 
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """For every turn: its ``position`` from 1, the conversation's ``n_turns``, and ``prefix``, a hash of all turns so far."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = turns.filter("conv_id IS NOT NULL").select("conv_id", "turn", ROLE.alias("role"), F.xxhash64(TEXT).alias("body"), F.xxhash64(F.lit("second"), TEXT).alias("body2"))
+    rows = turns.filter("conv_id IS NOT NULL").select("conv_id", "turn", role().alias("role"), F.xxhash64(body()).alias("body"), F.xxhash64(F.lit("second"), body()).alias("body2"))
     rows = rows.withColumn("position", F.row_number().over(order))
     # Positions make the turns' hashes differ, so their running xor tells turn orders apart.
-    hashes = [F.bit_xor(F.xxhash64("position", "role", body)).over(so_far) for body in ("body", "body2")]
+    hashes = [F.bit_xor(F.xxhash64("position", "role", text)).over(so_far) for text in ("body", "body2")]
     return rows.select("conv_id", "position", F.count("*").over(Window.partitionBy("conv_id")).alias("n_turns"), F.struct(*[h.alias(f"h{i}") for i, h in enumerate(hashes)]).alias("prefix"))
 
 
@@ -48,7 +53,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     out, an empty table gives no rows. Other columns aren't read.
     """
     kept = materialise(maximal_conversations(turns), "maximal-conversations")
-    rows = turns.select("conv_id", F.struct("turn", ROLE.alias("role"), F.xxhash64(TEXT).alias("body"), TEXT.alias("text")).alias("t"))
+    rows = turns.select("conv_id", F.struct("turn", role().alias("role"), F.xxhash64(body()).alias("body"), body().alias("text")).alias("t"))
     texts = rows.join(kept.select("conv_id"), "conv_id", "left_semi").groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     rendered = F.array_join(F.transform("turns", lambda t: rendered_turn(t["role"], t["text"])), "")
     return texts.select("conv_id", rendered.alias("rendered")).join(kept, "conv_id").select("conv_id", "n_turns", "copies", "rendered")
