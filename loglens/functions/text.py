@@ -16,7 +16,7 @@ def java_split(s, sep: str) -> Column:
     separators first and then splitting with no limit gives the same list.
     """
     esc = "\\" + sep if sep in r".[]{}()\*+?^$|" else sep
-    return F.split(F.regexp_replace(_col(s), esc + "+$", ""), esc, -1)
+    return F.split(F.regexp_replace(_col(s), esc + r"+\z", ""), esc, -1)
 
 
 def strict_int(s) -> Column:
@@ -26,7 +26,7 @@ def strict_int(s) -> Column:
     first: ``' 200'`` or ``'2e2'`` is not an integer here.
     """
     c = _col(s)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def section(path) -> Column:
@@ -36,7 +36,7 @@ def section(path) -> Column:
     1 is the section (empty pieces count). With no piece 1, or a null path,
     the section is 'default'. Query strings stay part of the section.
     """
-    trimmed = F.regexp_replace(_col(path), "/+$", "")
+    trimmed = F.regexp_replace(_col(path), r"/+\z", "")
     return F.coalesce(F.get(F.split(trimmed, "/", -1), 1), F.lit("default"))
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Access-log time: unpadded day, English month, optional milliseconds, offset.
 ACCESS_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss[.SSS] Z"
+# The format alone would also take fractions of one or two digits.
+ACCESS_TIME_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})? [+-][0-9]{4}\z"
 # Client-log time: no zone in the text; the zone is supplied separately.
 CLIENT_TIME_FORMAT = "dd.MM.yyyy HH:mm:ss.SSS"
 # Time cell of a result-table dump: microseconds and an offset.
@@ -17,7 +19,8 @@ def _col(c):
 
 def access_time(s) -> Column:
     """Access-log time with offset to epoch ms; null when not a real time."""
-    return F.unix_millis(F.try_to_timestamp(_col(s), F.lit(ACCESS_TIME_FORMAT)))
+    c = _col(s)
+    return F.when(c.rlike(ACCESS_TIME_SHAPE), F.unix_millis(F.try_to_timestamp(c, F.lit(ACCESS_TIME_FORMAT))))
 
 
 def client_time(s, tz: str = "UTC") -> Column:

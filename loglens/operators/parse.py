@@ -20,7 +20,6 @@ ACCESS_LINE = (
     r'^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]*)" '
     r'([^ ]+) ([^ ]+) "([^"]*)" "([^"]*)"\r?\z'
 )
-ACCESS_TIME_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})? [+-][0-9]{4}$"
 
 # Client line: DATE TIME.ms CLASS THREAD LEVEL: user=USER resource=RESOURCE.
 CLIENT_LINE = (
@@ -74,7 +73,7 @@ def _groups(message: Column, pattern: str, count: int, name: str) -> tuple[dict,
 
 def _access_fields(message: Column, tz: str = "UTC"):
     stage, g, matched = _groups(message, ACCESS_LINE, 11, "_acc_g")
-    ts = F.when(g[4].rlike(ACCESS_TIME_SHAPE), access_time(g[4]))
+    ts = access_time(g[4])
     code = F.when(g[8].rlike("^[0-9]+$"), g[8].try_cast("int"))
     byte_ok = (g[9] == "-") | g[9].rlike("^[0-9]+$")
     nbytes = F.when(g[9].rlike("^[0-9]+$"), g[9].try_cast("int"))

@@ -58,15 +58,16 @@ def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
 
     ``features`` maps a tree field to the SQL name of its input column. The
     expression is built as text and parsed once by Spark, which keeps the
-    driver-side cost linear in the number of nodes.
+    driver-side cost linear in the number of nodes. Node 0 is the root; nodes that
+    it doesn't reach are ignored.
     """
     children: dict = {}
     for r in rows:
         if r["parent_id"] is not None:
             children.setdefault(r["parent_id"], []).append(r)
-    roots = [r for r in rows if r["parent_id"] is None]
-    if len(roots) != 1:
-        raise ValueError(f"a tree needs exactly one root, found {len(roots)}")
+    root = next((r for r in rows if r["node_id"] == 0), None)
+    if root is None:
+        raise ValueError("a tree needs a root, node 0")
 
     def leaf_value(r) -> str:
         total = (r["count_0"] or 0) + (r["count_1"] or 0)
@@ -77,7 +78,7 @@ def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
     def build(node, depth: int) -> str:
         if depth > 10_000:
             raise ValueError("tree is too deep or has a cycle")
-        kids = sorted(children.get(node["node_id"], []), key=lambda k: k["position"])
+        kids = sorted(children.get(node["node_id"], []), key=lambda k: (k["position"] is None, k["position"]))
         if not kids:
             return leaf_value(node)
         parts = []
@@ -86,6 +87,10 @@ def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
             if op == "true":
                 parts.append(f"WHEN TRUE THEN {build(k, depth + 1)}")
                 break
+            if op is None or op == "lessOrEqual" and (k["field"] is None or k["threshold"] is None):
+                # The test can't be made, so neither it nor what follows it can be chosen.
+                parts.append("WHEN TRUE THEN CAST(NULL AS DOUBLE)")
+                break
             if op != "lessOrEqual":
                 raise ValueError(f"unsupported tree predicate {op!r}")
             if k["field"] not in features:
@@ -95,7 +100,7 @@ def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
             parts.append(f"WHEN {f} <= {_sql_number(k['threshold'])} THEN {build(k, depth + 1)}")
         return "CASE " + " ".join(parts) + " END"
 
-    return build(roots[0], 0)
+    return build(root, 0)
 
 
 def compile_tree(rows: list, features: dict[str, str]) -> Column:

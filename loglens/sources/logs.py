@@ -15,7 +15,7 @@ def read_logs(spark: SparkSession, folder: str, tag: str, streaming: bool = Fals
     reader = spark.readStream if streaming else spark.read
     lines = reader.format("text").option("lineSep", "\n").load(folder)
     return lines.select(
-        F.regexp_replace(F.col("value"), "\r$", "").alias("message"),
+        F.regexp_replace(F.col("value"), r"\r\z", "").alias("message"),
         F.array(F.lit(tag)).alias("tags"),
         F.col("_metadata.file_path").alias("path"),
     )

@@ -22,16 +22,17 @@ def read_table_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose name is ``<name>.parquet``.
+    """Stream ``<folder>/<name>.parquet``, one file or a folder of part files.
 
-    A file stream needs a folder; the glob filter picks the one table out of
-    a folder that holds several. New files matching the name are picked up
-    as they appear.
+    New part files are picked up as they appear. A table that doesn't exist
+    when the stream starts is an error.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    spark.read.schema(schema).parquet(table_path(folder, name))  # raises if there is no such path
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A file stream takes a single file only as a match of a pattern; braces match the name itself.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

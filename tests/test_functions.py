@@ -85,3 +85,11 @@ def test_risk_score(spark, method, code, agent, score, score_ci):
     df = spark.createDataFrame([(method, code, agent)], "method string, httpCode int, userAgent string")
     r = df.select(risk_score().alias("a"), risk_score(ignore_case=True).alias("b")).first()
     assert (r["a"], r["b"]) == (score, score_ci)
+
+
+def test_a_final_carriage_return_is_text_and_fractions_have_three_digits(spark):
+    from loglens.functions.text import java_split
+    from loglens.functions.times import access_time
+
+    row = spark.createDataFrame([('a "b"\r', "1/Jan/1970:00:00:01.5 +0000", "1/Jan/1970:00:00:01.500 +0000")], "s string, short string, full string")
+    assert tuple(row.select(java_split("s", '"'), access_time("short"), access_time("full")).first()) == (["a ", "b", "\r"], None, 1500)

@@ -74,3 +74,16 @@ def test_file_sink_resumes_exactly_once(spark, sf001, tmp_dir):
     jobs.start_copy(spark, tmp_dir + "/src", tmp_dir + "/sink", tmp_dir + "/cp", ENVELOPE, trigger=ONCE).awaitTermination()
     out = spark.read.schema(ENVELOPE).parquet(tmp_dir + "/sink")
     assert out.exceptAll(env).count() == 0 and env.exceptAll(out).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_a_table_of_part_files_streams_whole(spark, tmp_dir, parts):
+    rows_at(spark, [1_000, 2_000, 16_000, 200_000]).repartition(parts).write.parquet(tmp_dir + "/access_records.parquet")
+    rows_at(spark, [1_000]).write.parquet(tmp_dir + "/other.parquet")
+    jobs.start_popular_pages(spark, tmp_dir, tmp_dir + "/store", tmp_dir + "/cp", source_table="access_records", trigger=ONCE).awaitTermination()
+    assert popular_counts(spark, tmp_dir + "/store") == [("a", 15_000, 2), ("a", 30_000, 1)]
+
+
+def test_a_missing_table_is_an_error(spark, tmp_dir):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.start_popular_pages(spark, tmp_dir, tmp_dir + "/store", tmp_dir + "/cp", source_table="access_records", trigger=ONCE)
