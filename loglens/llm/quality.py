@@ -19,10 +19,10 @@ from loglens.llm.words import AS_IS, IS_SPACE, Texts, find_words, mix, span_hash
 FEATURES = 1 << 16
 GRAM = 4
 BATCH_BYTES = 4 << 20
-#: Labelled documents used to learn the trusted multinomial and the threshold.
+#: Labelled documents used to learn the trusted multinomial.
 SAMPLE = 20_000
-#: Share of the trusted sample that may fall under the threshold.
-LOST = 0.002
+#: Least mean log-likelihood ratio of a document that stays. Clean text lies near 0, junk far below.
+LEAST_RATIO = -0.5
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 REPEATED_WINDOW = 8
@@ -60,9 +60,16 @@ def feature_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each feature, trusted text against all of ``docs``, smoothed by one."""
-    good, every = feature_counts(trusted) + 1.0, feature_counts(docs) + 1.0
-    return (np.log(good / good.sum()) - np.log(every / every.sum())).astype(np.float32)
+    """Log-likelihood ratio of each feature, trusted text against all of ``docs``.
+
+    Trusted counts start from the corpus's own distribution, with the weight of
+    one count a feature. So little trusted text says little, and clean text of
+    a kind that it lacks isn't taken for junk.
+    """
+    every = feature_counts(docs) + 1.0
+    every /= every.sum()
+    good = feature_counts(trusted) + FEATURES * every
+    return np.log(good / good.sum() / every).astype(np.float32)
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -128,47 +135,41 @@ def base_measures(texts: Texts) -> list[np.ndarray]:
     return [n_words, chars, symbols, dup_lines, repeated]
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> tuple[np.ndarray, float]:
-    """Log ratio of each feature, and the least mean ratio of a document that stays.
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
+    """Log ratio of each feature, from trusted documents and the whole of ``docs``.
 
     ``labels`` holds ``doc_id``, ``quality`` and ``toxic``; up to ``sample``
     documents of quality 1 that aren't toxic, chosen by hash, are the trusted
-    text. The threshold is the ratio that a share ``lost`` of them lies under,
-    so it doesn't depend on how much bad text there is. Counts of all text cover
-    every document. Without any trusted document all ratios pass.
+    text. Counts of all text cover every document. Without any trusted
+    document all ratios are 0 and pass.
     """
     good = (
         labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
         .orderBy(F.xxhash64("doc_id")).limit(sample)
     )
     # At most ``sample`` ids, so this side is always small.
-    trusted = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
-    weights = log_ratios(docs, trusted)
-    ratios = with_ratio(trusted, weights).filter(f"n_words >= {LEAST_WORDS}")
-    threshold = ratios.agg(F.percentile_approx("log_ratio", lost, 10_000)).first()[0]
-    return weights, -np.inf if threshold is None else threshold
+    return log_ratios(docs, docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: float = LEAST_RATIO) -> DataFrame:
     """Decide for every document whether it stays; :func:`learn` tells what from.
 
     Returns ``doc_id``, the base measures, ``base_failed`` (under 20 words, or
-    over 30 % of them in repeated runs), ``log_ratio`` and ``kept``. A null text is
+    over 30 % of them in repeated runs), ``log_ratio`` and ``kept`` (a ratio of ``least`` or more). A null text is
     empty and fails, repeated rows are judged alike, other columns aren't read,
     an empty table gives no rows.
     """
-    weights, threshold = learn(docs, labels, sample, lost)
-    judged = with_ratio(docs, weights).withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= F.lit(float(threshold))))
+    judged = with_ratio(docs, learn(docs, labels, sample)).withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= F.lit(least)))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lost: float = LOST) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: float = LEAST_RATIO) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns, filtered where they are read."""
-    weights, threshold = learn(docs, labels, sample, lost)
+    weights = learn(docs, labels, sample)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", BATCH_BYTES):
             (n_words, *_, n_repeat_words), ratio = measure(batch["text"], weights)
-            yield batch.filter(pa.array(~base_failed(n_words, n_repeat_words) & (ratio >= threshold)))
+            yield batch.filter(pa.array(~base_failed(n_words, n_repeat_words) & (ratio >= least)))
 
     return docs.mapInArrow(good, docs.schema)
