@@ -57,12 +57,15 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def labelled_samples(scanned: DataFrame, size: int = SAMPLE) -> DataFrame:
-    """Up to ``size`` strings of each label, chosen by hash: values that the patterns caught, and other long words."""
+    """Up to ``size`` strings of each label, chosen by hash: values that the patterns caught, and other long words.
+
+    Each comes in upper case as well, as case alone makes no string random.
+    """
     caught = scanned.select(F.explode("base").alias("s")).select(
         F.when(F.col("s.rank") == 0, F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value")).alias("value")
     )
     others = scanned.select(F.explode("words").alias("s")).select("s.value")
-    take = lambda rows: rows.distinct().orderBy(F.xxhash64("value"), "value").limit(size)
+    take = lambda rows: rows.distinct().orderBy(F.xxhash64("value"), "value").limit(size).select(F.explode(F.array_distinct(F.array("value", F.upper("value")))).alias("value"))
     return take(caught).withColumn("random", F.lit(True)).unionByName(take(others).withColumn("random", F.lit(False)))
 
 
