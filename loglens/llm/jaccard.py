@@ -5,7 +5,9 @@ Jaccard distance is a metric, and documents that share no n-gram lie at distance
 so these tie documents to regions; most documents are in none. A region that
 one task can't hold gets a pivot, its document with the fewest n-grams of its own.
 Rings around the pivot, as wide as the reach, cut it up, and by the
-triangle inequality a ring need only be joined with itself and the next. Rings
+triangle inequality a ring need only be joined with itself and the next. The
+innermost ring lies within reach of the pivot, so its documents are linked with
+the pivot and need no join among themselves, however many they are. Rings
 that are still too large are joined in blocks. Every join is exact.
 """
 
@@ -117,8 +119,11 @@ def linked(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], similarit
     return ids[low != ids], low[low != ids]
 
 
-def regions(documents: DataFrame, similarity: int, limit: int) -> DataFrame:
-    """Deal documents into joins: ``join`` is a pair of blocks of a region, ``documents`` has one row for each set."""
+def regions(documents: DataFrame, similarity: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a``, ``b`` of documents with their region's pivot, and the joins that the other documents are dealt into.
+
+    ``documents`` has one row for each set; ``join`` is a pair of blocks of a region.
+    """
     ties = materialise(documents.select("doc_id", F.explode("ties").alias("tie")), "ties")
     firsts = ties.groupBy("tie").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
     near = components(ties.join(materialise(firsts, "tied"), "tie").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
@@ -127,7 +132,7 @@ def regions(documents: DataFrame, similarity: int, limit: int) -> DataFrame:
     own = F.col("n_shingles") - F.octet_length("shared") / 8
     large = placed.groupBy("component").agg(F.count("*").alias("n"), F.min_by("doc_id", F.struct(own, "doc_id")).alias("pivot")).filter(F.col("n") > limit)
     pivots = placed.join(large, "component").filter("doc_id = pivot").groupBy("component").agg(
-        F.first("shared").alias("pivot_shared"), F.first("n_shingles").alias("pivot_size")
+        F.first("doc_id").alias("pivot"), F.first("shared").alias("pivot_shared"), F.first("n_shingles").alias("pivot_size")
     )
 
     def ring(batches):
@@ -139,23 +144,25 @@ def regions(documents: DataFrame, similarity: int, limit: int) -> DataFrame:
                     continue
                 common = len(np.intersect1d(np.frombuffer(mine.as_buffer(), np.uint64), np.frombuffer(pivot.as_buffer(), np.uint64), assume_unique=True))
                 union = size.as_py() + pivot_size.as_py() - common
-                rings.append(100 * (union - common) // (union * (100 - similarity)) if similarity < 100 else int(common < union))
-            names = ["component", "doc_id", "n_shingles", "shared"]
+                rings.append(1 + (100 * (union - common) // (union * (100 - similarity)) if similarity < 100 else int(common < union)))
+            names = ["component", "pivot", "doc_id", "n_shingles", "shared"]
             yield pa.record_batch([*[batch[c] for c in names], pa.array(rings, pa.int64())], names=[*names, "ring"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     ringed = placed.join(materialise(pivots, "pivots"), "component", "left").mapInArrow(
-        ring, f"component {kind}, doc_id {kind}, n_shingles long, shared binary, ring long"
+        ring, f"component {kind}, pivot {kind}, doc_id {kind}, n_shingles long, shared binary, ring long"
     )
+    # Ring 0 is a region without a pivot, ring 1 lies within reach of one.
     ringed = materialise(ringed, "rings")
     blocks = ringed.groupBy("component", "ring").agg(F.ceil(F.count("*") / limit).alias("blocks"))
-    around = blocks.alias("r").join(blocks.alias("s"), F.expr("r.component = s.component AND abs(r.ring - s.ring) <= 1")).groupBy("r.component", "r.ring").agg(
+    around = blocks.alias("r").join(blocks.alias("s"), F.expr("r.component = s.component AND abs(r.ring - s.ring) <= 1 AND r.ring + s.ring <> 2")).groupBy("r.component", "r.ring").agg(
         F.first("r.blocks").alias("blocks"), F.collect_list(F.struct("s.ring", "s.blocks")).alias("partners")
     )
     dealt = ringed.join(materialise(around, "ring-blocks"), ["component", "ring"]).withColumn("own", F.struct("ring", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")))
     partner = F.flatten(F.transform("partners", lambda p: F.transform(F.sequence(F.lit(0), p["blocks"] - 1), lambda b: F.struct(p["ring"].alias("ring"), b.alias("block")))))
     dealt = dealt.withColumn("other", F.explode(partner))
-    return dealt.select(F.struct("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).alias("join"), "doc_id", "n_shingles", "shared")
+    joins = dealt.select(F.struct("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).alias("join"), "doc_id", "n_shingles", "shared")
+    return ringed.filter("ring = 1").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")), joins
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, n: int = WORDS, limit: int = REGION) -> DataFrame:
@@ -181,8 +188,8 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, n: int = WO
         a, b = linked(rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), found, similarity)
         return pa.table({"a": a, "b": b})
 
-    links = regions(alike.drop("digest"), similarity, limit).groupBy("join").applyInArrow(join_region, f"a {kind}, b {kind}")
-    groups = components(links)
+    with_pivots, joins = regions(alike.drop("digest"), similarity, limit)
+    groups = components(with_pivots.unionByName(joins.groupBy("join").applyInArrow(join_region, f"a {kind}, b {kind}")))
     named = alike.select("digest", "doc_id").join(groups, alike["doc_id"] == groups["node"], "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
     result = sets.select("doc_id", "n_shingles", "digest").join(materialise(named, "set-components"), "digest", "left")
     return result.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
