@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 24 << 20
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
