@@ -4,15 +4,13 @@ Every job takes its source, sink and checkpoint locations, fails at once
 with a clear message when one is missing, keeps read positions and operator
 state in its checkpoint, and writes each micro-batch exactly once: file
 sinks commit through their log, and ``foreachBatch`` sinks write a folder
-named by the checkpoint and batch id once, so a retried batch is skipped.
+named by the query and batch id once, so a retried batch is skipped.
 
 Sources are either a folder of Parquet tables (``source_table`` picks the
 files named ``<table>.parquet``) or a topic of JSON messages
 (``source_format="json"``), decoded with a declared schema.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,18 +57,23 @@ def read_records(
     return reader.parquet(source)
 
 
-def writer_token(checkpoint: str) -> str:
-    """Stable per checkpoint, different for a new one: batch folders never collide."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
+def writer_token(spark: SparkSession, checkpoint: str) -> str:
+    """The query id that Spark keeps in the checkpoint.
+
+    It survives restarts, and a new checkpoint at an old path has another one,
+    so its batches aren't taken for replays of earlier ones.
+    """
+    metadata = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata")
+    return metadata.first()["id"]
 
 
 def start_upsert(result: DataFrame, metric: str, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream window results into the result store, one store batch per micro-batch."""
-    token = writer_token(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        token = writer_token(batch.sparkSession, checkpoint)
         rows = batch.withColumn("metric", F.lit(metric))
         if "date" not in rows.columns:
             rows = rows.withColumn("date", utc_date("timestamp"))
@@ -281,9 +284,9 @@ def start_ingest(
         env = decode_records(read_topic(spark, source), ENVELOPE)
     else:
         env = read_records(spark, source, ENVELOPE, "parquet", source_table)
-    token = writer_token(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        token = writer_token(spark, checkpoint)
         batch = batch.persist()
         try:
             name = f"{token}-{batch_id:012d}"

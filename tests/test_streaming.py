@@ -87,3 +87,16 @@ def test_a_table_of_part_files_streams_whole(spark, tmp_dir, parts):
 def test_a_missing_table_is_an_error(spark, tmp_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         jobs.start_popular_pages(spark, tmp_dir, tmp_dir + "/store", tmp_dir + "/cp", source_table="access_records", trigger=ONCE)
+
+
+def test_batches_are_named_by_the_query_that_a_checkpoint_keeps(spark, tmp_dir):
+    src, store, cp = tmp_dir + "/src", tmp_dir + "/store", tmp_dir + "/cp"
+    names = []
+    for part, times in enumerate([[1_000, 100_000], [200_000]]):
+        rows_at(spark, times).write.parquet(f"{src}/part={part}")
+        query = jobs.start_popular_pages(spark, src, store, cp, source_table=None, trigger=ONCE)
+        query.awaitTermination()
+        names.append(str(query.id))
+        assert jobs.writer_token(spark, cp) == names[0] == str(query.id)
+    batches = {r["batch"] for r in spark.read.parquet(store + "/metric=popular").select("batch").distinct().collect()}
+    assert batches and all(str(b).startswith(names[0]) for b in batches)
