@@ -3,7 +3,8 @@
 Every run of four bytes falls into one of 65,536 hashed features. Two
 multinomials over these features, one of trusted documents and one of the whole
 corpus, give each document a mean log-likelihood ratio; documents under a fixed
-threshold go.
+threshold go. Every language has its share of the corpus in both, however much
+of it is trusted.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,11 @@ BATCH_BYTES = 4 << 20
 SAMPLE = 20_000
 #: Least mean log-likelihood ratio of a document that stays. Clean text lies near 0, junk far below.
 LEAST_RATIO = -0.5
+#: Counts of a language's whole text that its trusted counts start from, and further ones for each trusted count.
+#: The first keep a language with little trusted text neutral. The second bound the ratio of a feature
+#: that trusted text lacks, whatever its amount.
+PRIOR = 1 << 14
+PRIOR_SHARE = 0.02
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 REPEATED_WINDOW = 8
@@ -46,30 +52,42 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashed[inside], counts[np.minimum(texts.offsets, n)]
 
 
-def feature_counts(docs: DataFrame) -> np.ndarray:
-    """Counts of all features over the whole of ``docs``: one dense vector from each task, added up in a tree."""
+def feature_counts(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Counts of all features for each ``lang`` of ``docs``: one dense vector a language from each task, added up in a tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FEATURES, np.int64)
+        total: dict[str, np.ndarray] = {}
         for batch in by_bytes(batches, "text", BATCH_BYTES):
-            total += np.bincount(features(Texts.of(batch["text"]))[0], minlength=FEATURES)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+            found, offsets = features(Texts.of(batch["text"]))
+            langs = batch["lang"].dictionary_encode()
+            of = np.repeat(langs.indices.to_numpy(), np.diff(offsets))
+            counts = np.bincount(of * FEATURES + found, minlength=len(langs.dictionary) * FEATURES).reshape(-1, FEATURES)
+            total = add(total, dict(zip(langs.dictionary.to_pylist(), counts)))
+        yield pa.record_batch([pa.array(total, pa.string()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["lang", "counts"])
 
-    vectors = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    return vectors.treeReduce(np.add) if vectors.getNumPartitions() else np.zeros(FEATURES, np.int64)
+    def add(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return a | {k: a[k] + v if k in a else v for k, v in b.items()}
+
+    rows = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")).mapInArrow(count, "lang string, counts binary")
+    vectors = rows.rdd.map(lambda r: {r[0]: np.frombuffer(r[1], np.int64)})
+    return vectors.treeAggregate({}, add, add) if vectors.getNumPartitions() else {}
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each feature, trusted text against all of ``docs``.
 
-    Trusted counts start from the corpus's own distribution, with the weight of
-    one count a feature. So little trusted text says little, and clean text of
-    a kind that it lacks isn't taken for junk.
+    The trusted distribution of each language starts from that of all its text
+    and has the language's share of the corpus. So a language with little
+    trusted text, or none, stays near a ratio of 0 and isn't taken for junk.
     """
-    every = feature_counts(docs) + 1.0
-    every /= every.sum()
-    good = feature_counts(trusted) + FEATURES * every
-    return np.log(good / good.sum() / every).astype(np.float32)
+    every, good = feature_counts(docs), feature_counts(trusted)
+    expected = np.ones(FEATURES)
+    for lang, counts in every.items():
+        known = good.get(lang, np.zeros(FEATURES))
+        size = known.sum()
+        prior = PRIOR + PRIOR_SHARE * size
+        expected += (counts.sum() * known + prior * counts) / (size + prior)
+    return np.log(expected / (sum(every.values()) + np.ones(FEATURES))).astype(np.float32)
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -140,15 +158,16 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
 
     ``labels`` holds ``doc_id``, ``quality`` and ``toxic``; up to ``sample``
     documents of quality 1 that aren't toxic, chosen by hash, are the trusted
-    text. Counts of all text cover every document. Without any trusted
-    document all ratios are 0 and pass.
+    text. Counts of all text cover every document and are kept for each ``lang``,
+    of which there may be some hundreds. Without any trusted document all ratios
+    are 0 and pass.
     """
     good = (
         labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
         .orderBy(F.xxhash64("doc_id")).limit(sample)
     )
     # At most ``sample`` ids, so this side is always small.
-    return log_ratios(docs, docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi"))
+    return log_ratios(docs, docs.select("doc_id", "text", "lang").join(F.broadcast(good), "doc_id", "left_semi"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: float = LEAST_RATIO) -> DataFrame:
@@ -156,8 +175,8 @@ def judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: float
 
     Returns ``doc_id``, the base measures, ``base_failed`` (under 20 words, or
     over 30 % of them in repeated runs), ``log_ratio`` and ``kept`` (a ratio of ``least`` or more). A null text is
-    empty and fails, repeated rows are judged alike, other columns aren't read,
-    an empty table gives no rows.
+    empty and fails, repeated rows are judged alike, a null ``lang`` is a
+    language of its own, other columns aren't read, an empty table gives no rows.
     """
     judged = with_ratio(docs, learn(docs, labels, sample)).withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= F.lit(least)))
