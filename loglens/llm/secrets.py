@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm import identifiers
 from loglens.llm.common import materialise
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -22,7 +23,6 @@ LEAST_VALUE = 6
 
 #: Characters of ``WORD`` lie between these codes.
 FIRST, WIDTH = ord("+"), ord("z") - ord("+") + 1
-SAMPLE = 20_000
 LEAST_RANDOM = 20
 MARGIN = 0.25
 
@@ -56,19 +56,6 @@ def scan(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "base", apart.alias("words"))
 
 
-def labelled_samples(scanned: DataFrame, size: int = SAMPLE) -> DataFrame:
-    """Up to ``size`` strings of each label, chosen by hash: values that the patterns caught, and other long words.
-
-    Each comes in upper case as well, as case alone makes no string random.
-    """
-    caught = scanned.select(F.explode("base").alias("s")).select(
-        F.when(F.col("s.rank") == 0, F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value")).alias("value")
-    )
-    others = scanned.select(F.explode("words").alias("s")).select("s.value")
-    take = lambda rows: rows.distinct().orderBy(F.xxhash64("value"), "value").limit(size).select(F.explode(F.array_distinct(F.array("value", F.upper("value")))).alias("value"))
-    return take(caught).withColumn("random", F.lit(True)).unionByName(take(others).withColumn("random", F.lit(False)))
-
-
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of neighbouring characters: random strings against identifiers.
 
@@ -109,12 +96,14 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, margin: floa
     characters given to a password, secret, token or key), ``access`` (an
     access key id), ``hex`` and ``random`` (a word of 20 or more characters
     that the models take for random, away from the other spans). Without
-    ``samples`` the models learn from what the patterns caught and what they
-    left. Null and empty texts have no spans, repeated rows stay, other columns
+    ``samples`` the models learn from :func:`identifiers.labelled`, never from
+    ``docs``, so the number of keys in a corpus doesn't change what is found. Null and empty texts have no spans, repeated rows stay, other columns
     aren't read, an empty table gives no rows.
     """
     scanned = materialise(scan(docs), "secret-candidates")
-    model = train(labelled_samples(scanned) if samples is None else samples)
+    if samples is None:
+        samples = docs.sparkSession.createDataFrame(identifiers.labelled(), "value string, random boolean")
+    model = train(samples)
     more = F.filter("words", lambda w: (F.char_length(w["value"]) >= LEAST_RANDOM) & (ratio(w["value"], model) > margin))
     names = F.array(*map(F.lit, KINDS))
     named = F.transform(
