@@ -1,84 +1,110 @@
 """Language-model scores from a weighted backoff automaton over words.
 
-A state is the word just read. It has an arc for every word seen after it in
-training, weighted with the smoothed bigram, and a failure arc to the root, which
-has an arc for every word. The state after a word depends on that word alone, so
-one pass from left to right over a block of texts is a few array operations.
-The automaton of a whole corpus fits no task: each block of documents asks for
-the counts of the states and arcs that its own texts pass, and builds those.
+A state is the last words read, up to one less than the order. It has an arc for
+every word seen after them in training, and a failure arc to the state without
+the oldest word; the root has an arc for every word. Counts are discounted, and
+the failure arc carries what the discount took from the state's arcs, so the
+probabilities after each state add up to one. The automaton of a whole corpus
+fits no task: each block of documents asks for the counts of the states and arcs
+that its own texts pass, and builds those.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm import counts
-from loglens.llm.common import by_bytes, per_document
+from loglens.llm.common import materialise, per_document
 from loglens.llm.words import LOWER, Texts, find_words, mix, span_hashes
 
-#: Probability that a state takes an arc of its own rather than fail, where it has any.
-OWN_ARC = 0.2
-BATCH_BYTES = 4 << 20
+#: Words of the longest runs counted.
+ORDER = 3
 END, START = np.uint64(1), np.uint64(2)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of each text, an end token after each, and each text's range."""
+    """Hashes of the lower-cased words of each text between a start and an end token, and each text's range."""
     texts = Texts.of(column)
     words = find_words(texts)
-    hashes = span_hashes(LOWER[texts.data], words.starts, words.ends)
-    offsets = words.offsets + np.arange(len(words.offsets))
-    out = np.empty(offsets[-1], np.uint64)
-    ends = np.zeros(len(out), bool)
-    ends[offsets[1:] - 1] = True
-    out[ends], out[~ends] = END, hashes
+    offsets = words.offsets + 2 * np.arange(len(words.offsets))
+    out = np.zeros(offsets[-1], np.uint64)
+    out[offsets[:-1]], out[offsets[1:] - 1] = START, END
+    inside = np.ones(len(out), bool)
+    inside[offsets[:-1]] = inside[offsets[1:] - 1] = False
+    out[inside] = span_hashes(LOWER[texts.data], words.starts, words.ends)
     return out, offsets
 
 
-def vocabulary(training: DataFrame, n_shards: int) -> tuple[int, int]:
-    """Number of training tokens and of distinct ones."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", BATCH_BYTES):
-            rows = list(zip(*counts.by_shard(*np.unique(tokens(batch["text"])[0], return_counts=True), n_shards)))
-            yield pa.record_batch([pa.array(rows[0], pa.int64()), *[pa.array(x, pa.binary()) for x in rows[1:]]], names=["shard", "keys", "counts"])
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        distinct = np.unique(np.concatenate([counts.unpack_sorted(x.as_buffer()) for x in shard["keys"]]))
-        return pa.table({"tokens": [sum(int(counts.unpack(x.as_buffer()).sum()) for x in shard["counts"])], "distinct": [len(distinct)]})
-
-    asked = training.select("text").mapInArrow(ask, "shard long, keys binary, counts binary")
-    totals = asked.groupBy("shard").applyInArrow(add_up, "tokens long, distinct long")
-    return tuple(x or 0 for x in totals.agg(F.sum("tokens"), F.sum("distinct")).first())
+class Block:
+    """Runs of up to ``order`` tokens in a block of documents.
 
+    ``keys`` are the distinct runs, ``weights`` their counts in training texts.
+    For runs of k tokens, ``ends[k - 1]`` holds where they end and ``runs[k - 1]``
+    their place in ``keys``; ``states[k - 1]`` is the place of the run without its last token.
+    """
 
-class Block:
-    """Tokens of a block of documents, with the keys of the root's arcs (words), states and arcs (pairs) they pass."""
-
-    def __init__(self, rows: pa.Table):
-        self.tokens, self.offsets = tokens(rows["text"])
-        self.training = np.repeat(~rows["held_out"].to_numpy(), np.diff(self.offsets))
-        self.state = np.empty_like(self.tokens)
-        self.state[1:] = self.tokens[:-1]
-        self.state[self.offsets[:-1]] = START
-        starts = np.full(len(self.offsets) - 1, START)
-        # One start for each text, so that the start's state has a count as well.
-        every = np.concatenate([self.tokens, starts, mix(self.state * _PAIR + self.tokens)])
-        counted = np.concatenate([self.training, self.training[self.offsets[:-1]], self.training])
-        self.keys, place = np.unique(every, return_inverse=True)
-        self.weights = np.bincount(place, weights=counted, minlength=len(self.keys)).astype(np.uint64)
-        n = len(self.tokens)
-        self.word_at, self.pair_at = place[:n], place[-n:]
-
-
-def score_texts(docs: DataFrame, held_out: Column, own_arc: float = OWN_ARC) -> DataFrame:
+    def __init__(self, rows: pa.Table, order: int):
+        read, self.offsets = tokens(rows["text"])
+        depth = np.arange(len(read)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        training = np.repeat(~rows["held_out"].to_numpy(), np.diff(self.offsets))
+        self.ends, found, run = [np.arange(len(read))], [read], read
+        for k in range(1, order):
+            run = np.concatenate((run[:1], mix(run[:-1] * _PAIR + read[1:])))
+            self.ends.append(np.flatnonzero(depth >= k))
+            found.append(run[self.ends[k]])
+        self.keys, place = np.unique(np.concatenate(found), return_inverse=True)
+        self.weights = np.bincount(place, weights=training[np.concatenate(self.ends)], minlength=len(self.keys)).astype(np.uint64)
+        self.runs = np.split(place, np.cumsum([len(x) for x in found])[:-1])
+        self.states = [None]
+        at = np.zeros(len(read), np.int64)
+        for k in range(1, order):
+            at[self.ends[k - 1]] = self.runs[k - 1]
+            self.states.append(at[self.ends[k] - 1])
+        self.words = np.flatnonzero(depth > 0)
+
+    def among(self, *places: np.ndarray) -> np.ndarray:
+        """Distinct ``places`` in ``keys``, in order."""
+        found = np.zeros(len(self.keys), bool)
+        for x in places:
+            found[x] = True
+        return np.flatnonzero(found)
+
+    def asked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the second question in order: sums over the corpus, then states. Also that order, and the states' places."""
+        states = self.among(*self.states[1:])
+        sums = mix(np.arange(2 * len(self.runs), dtype=np.uint64) + _PAIR)
+        keys = np.concatenate((sums, self.keys[states]))
+        order = np.argsort(keys)
+        return keys[order], order, states
+
+    def arcs(self, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each run that is marked as this block's counts once: arcs of every state, and sums over the corpus.
+
+        The sums are training tokens and distinct ones, then for each longer run length the runs seen once and twice.
+        """
+        keys, order, states = self.asked()
+        total, marked = answer >> np.uint64(1), (answer & np.uint64(1)).astype(bool)
+        own = lambda places: (lambda x: x[marked[x]])(self.among(places))
+        words = own(self.runs[0][self.words])
+        sums = [total[words].sum(), len(words)]
+        arcs = np.zeros(len(self.keys), np.int64)
+        state_of = np.zeros(len(self.keys), np.int64)
+        for runs, before in zip(self.runs[1:], self.states[1:]):
+            state_of[runs] = before
+            mine = own(runs)
+            arcs += np.bincount(state_of[mine], minlength=len(arcs))
+            sums += [(total[mine] == 1).sum(), (total[mine] == 2).sum()]
+        return keys, np.concatenate((np.array(sums, np.uint64), arcs[states].astype(np.uint64)))[order]
+
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """Score every whole text, learning from the documents that aren't ``held_out``.
 
-    Texts are lower-cased (A-Z) words and one end token. Returns ``doc_id``,
+    Texts are lower-cased (A-Z) words and one end token; a word's probability
+    depends on up to ``order - 1`` tokens before it. Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability with single words,
     smoothed by one) and ``score`` (of the automaton). A null text is empty
@@ -88,21 +114,39 @@ def score_texts(docs: DataFrame, held_out: Column, own_arc: float = OWN_ARC) ->
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = counts.text_bytes(rows)
-    n_shards = counts.shards(size)
-    total, distinct = vocabulary(rows.filter("NOT held_out"), n_shards)
+    n_shards = counts.shards(size * order)
     blocked = counts.in_blocks(rows, size)
-    answered = counts.totals(blocked, lambda block: (lambda b: (b.keys, b.weights))(Block(block)), n_shards)
+    runs = materialise(counts.totals(blocked, lambda block: (lambda b: (b.keys, b.weights))(Block(block, order)), n_shards, mark=True), "run-counts")
+
+    def ask(block: pa.Table, answer: pa.Table) -> pa.Table:
+        return counts.questions(block["block"][0].as_py(), *Block(block, order).arcs(counts.answers(answer)), n_shards)
+
+    arcs = counts.answer(blocked.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(ask, counts.ASKED))
+    answered = runs.withColumn("of_arcs", F.lit(False)).unionByName(arcs.withColumn("of_arcs", F.lit(True)))
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
-        b, found = Block(block), counts.answers(answer).astype(np.float64)
-        seen = found[b.word_at]
-        root = (seen + 1) / (total + distinct + 1)
-        visits = found[np.searchsorted(b.keys, b.state)]
-        own = np.divide(found[b.pair_at], visits, out=np.zeros_like(root), where=visits > 0)
-        # A state never visited in training doesn't exist: the root reads the word.
-        steps = np.where(visits > 0, own_arc * own + (1 - own_arc) * root, root)
-        add = lambda x: per_document(x, b.offsets)
-        out = [add(np.ones(len(seen), np.int64)), add(seen > 0), np.full(len(block), total), add(np.log10(root)), add(np.log10(steps))]
+        b, of_arcs = Block(block, order), answer["of_arcs"].combine_chunks()
+        seen = (counts.answers(answer.filter(pc.invert(of_arcs))) >> np.uint64(1)).astype(np.float64)
+        _, place, states = b.asked()
+        second = np.empty(len(place))
+        second[place] = counts.answers(answer.filter(of_arcs))
+        n_arcs = np.zeros(len(seen))
+        n_arcs[states] = second[2 * order :]
+        total, distinct = second[:2]
+        root = (seen[b.runs[0]] + 1) / (total + distinct + 1)
+        steps = root.copy()
+        for k in range(1, order):
+            once, twice = second[2 * k : 2 * k + 2]
+            # One more run seen once and half a one seen twice keep the discount between 0 and 1.
+            discount = (once + 1) / (once + 2 * twice + 2)
+            visits = seen[b.states[k]]
+            # A state never visited in training doesn't exist: the shorter one reads the word.
+            at = visits > 0
+            ends, visits = b.ends[k][at], visits[at]
+            steps[ends] = (np.maximum(seen[b.runs[k][at]] - discount, 0) + discount * n_arcs[b.states[k][at]] * steps[ends]) / visits
+        offsets = b.offsets - np.arange(len(b.offsets))
+        add = lambda x: per_document(x[b.words], offsets)
+        out = [np.diff(offsets), add(seen[b.runs[0]] > 0), np.full(len(block), int(total)), add(np.log10(root)), add(np.log10(steps))]
         return pa.table([block["doc_id"], block["held_out"], *map(pa.array, out)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

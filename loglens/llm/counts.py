@@ -59,28 +59,47 @@ def by_shard(keys: np.ndarray, weights: np.ndarray, n: int) -> Iterator[tuple[in
             yield int(owner[a]), pack_sorted(keys[a:b]), pack(weights[a:b])
 
 
-def totals(blocked: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], n: int) -> DataFrame:
-    """Answer every block's keys with their sums over all blocks.
+ASKED = "shard long, block long, keys binary, counts binary"
 
-    ``keys_of`` gives a block's sorted distinct keys and its own count of each.
-    The answers ``(block, shard, totals)``, joined in the order of ``shard``,
-    stand in the order of those keys; see :func:`answers`.
-    """
 
-    def ask(block: pa.Table) -> pa.Table:
-        rows = [(s, block["block"][0].as_py(), k, w) for s, k, w in by_shard(*keys_of(block), n)]
-        return pa.table(list(map(list, zip(*rows))) or [[]] * 4, schema=pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+def questions(block: int, keys: np.ndarray, weights: np.ndarray, n: int) -> pa.Table:
+    """A block's sorted distinct ``keys`` and its own count of each, by the shard that owns them."""
+    rows = [(s, block, k, w) for s, k, w in by_shard(keys, weights, n)]
+    return pa.table(list(map(list, zip(*rows))) or [[]] * 4, schema=pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+
+
+def answer(asked: DataFrame, mark: bool = False) -> DataFrame:
+    """Add up the :func:`questions` of all blocks and answer each of them.
+
+    With ``mark``, an answer is twice the total, plus one for the first block that
+    counted the key itself. So every counted key is marked once in the corpus.
+    """
 
-    def answer(shard: pa.Table) -> pa.Table:
+    def add_up(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("block")
         asked = [unpack_sorted(x.as_buffer()) for x in shard["keys"]]
         counts = np.concatenate([unpack(x.as_buffer()) for x in shard["counts"]])
         _, place = np.unique(np.concatenate(asked), return_inverse=True)
         sums = np.bincount(place, weights=counts)[place].astype(np.uint64)
+        if mark:
+            counted = np.flatnonzero(counts)
+            sums *= np.uint64(2)
+            sums[counted[np.unique(place[counted], return_index=True)[1]]] += np.uint64(1)
         parts = np.split(sums, np.cumsum([len(x) for x in asked])[:-1])
         return pa.table([shard["block"], shard["shard"], pa.array([pack(x) for x in parts], pa.binary())], names=["block", "shard", "totals"])
 
-    asked = blocked.groupBy("block").applyInArrow(ask, "shard long, block long, keys binary, counts binary")
-    return asked.groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary")
+    return asked.groupBy("shard").applyInArrow(add_up, "block long, shard long, totals binary")
+
+
+def totals(blocked: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], n: int, mark: bool = False) -> DataFrame:
+    """Answer every block's keys with their sums over all blocks.
+
+    ``keys_of`` gives a block's sorted distinct keys and its own count of each.
+    The answers ``(block, shard, totals)``, joined in the order of ``shard``,
+    stand in the order of those keys; see :func:`answers`, and :func:`answer` for ``mark``.
+    """
+    asked = blocked.groupBy("block").applyInArrow(lambda block: questions(block["block"][0].as_py(), *keys_of(block), n), ASKED)
+    return answer(asked, mark)
 
 
 def answers(table: pa.Table) -> np.ndarray:
