@@ -2,7 +2,7 @@
 
 A document of a source whose target is ``r`` repetitions is taken k times with
 the Poisson probability of k at mean ``r``. The draw is the inverse of that
-distribution at a number hashed from the seed and the document, so every run
+distribution at numbers hashed from the seed and the document, so every run
 and every retry takes the same copies.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import materialise
 
-#: Means above this are split off as whole copies, so that e**-mean can't vanish.
+#: Larger means are drawn in equal parts and added up, which is Poisson again, so that e**-mean can't vanish.
 LARGEST_DRAWN_MEAN = 16.0
 
 
@@ -33,6 +33,12 @@ def poisson(u: Column, mean: Column) -> Column:
     return F.when(mean > 0, terms).otherwise(F.lit(0))
 
 
+def repetitions(rate: Column, *seen: Column) -> Column:
+    """A Poisson number of mean ``rate``, whatever its size, hashed from ``seen``."""
+    parts = F.greatest(F.ceil(rate / LARGEST_DRAWN_MEAN), F.lit(1))
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), parts), F.lit(0), lambda total, part: total + poisson(uniform(*seen, part), rate / parts))
+
+
 def source_rates(docs: DataFrame, weights: DataFrame | None = None, temperature: float = 2.0, size: float = 1.0) -> DataFrame:
     """Mean repetitions ``rate`` of each source's documents.
 
@@ -65,11 +71,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, temperature: float =
     rates = materialise(source_rates(docs, weights, temperature, size), "source-rates")
     rates = rates.select(F.col("source").alias("_mix_source"), F.col("rate").alias("_mix_rate"))
     seen = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    whole = F.floor(F.greatest(F.col("_mix_rate") - LARGEST_DRAWN_MEAN, F.lit(0)))
-    times = whole + poisson(uniform(F.lit(seed), seen), F.col("_mix_rate") - whole)
     taken = (
         docs.join(rates, docs["source"].eqNullSafe(rates["_mix_source"]))
-        .withColumn("_mix_times", times.cast("int"))
+        .withColumn("_mix_times", repetitions(F.col("_mix_rate"), F.lit(seed), seen))
         .filter("_mix_times > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_mix_times") - 1)))
         .withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), seen, F.col("copy")))
