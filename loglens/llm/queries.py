@@ -9,7 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import backoff, chat, digest_index, jaccard, mixing, packing, quality, secrets, tokens, warc
+from loglens.llm import backoff, chat, digest_index, embeddings, jaccard, merkle, mixing, packing, quality, resampling, secrets, tokens, warc
+from loglens.llm.common import lower_ascii
 from loglens.sources.tables import read_table, scratch_dir
 
 
@@ -87,3 +88,26 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.similar_documents(read_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every embedding belongs to."""
+    return embeddings.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof of every document in a manifest of the corpus, checked after a fifth of the documents lost their capitals."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    found = merkle.leaf_digest(*[altered if c == "text" else F.col(c) for c in MANIFEST_COLUMNS])
+    proofs = merkle.manifest(read_table(spark, folder, "documents"), MANIFEST_COLUMNS, keep={"found": found})
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"), merkle.folded(F.col("found"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
