@@ -30,6 +30,8 @@ RECALL = 0.97
 STEP = 2.0
 #: Vectors that one side of a comparison brings into a task.
 BLOCK = 1_000
+#: Vectors that all comparisons of a task bring together.
+TASK = 20_000
 SEED = 29
 
 
@@ -114,40 +116,59 @@ def reached(near: np.ndarray) -> np.ndarray:
         low = further
 
 
+def compare_some(rows: pa.Table, units: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For the vectors of one comparison, the links that count here and the first vector that each is connected with."""
+    own = rows["own"].to_numpy()
+    near = units @ units.T >= similarity
+    counted = near.copy()
+    if rows["x"][0].as_py() != rows["y"][0].as_py():
+        counted &= own[:, None] != own[None, :]  # pairs inside a block have a comparison of their own
+    np.fill_diagonal(counted, False)
+    np.fill_diagonal(near, True)
+    if counted.any():
+        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        for earlier in range(rows["number"][0].as_py()):
+            counted &= keys[:, earlier, None] != keys[None, :, earlier]
+    return counted @ rows["copies"].to_numpy(), reached(near)
+
+
+def compare_many(rows: pa.Table, kind: np.dtype, similarity: float) -> pa.Table:
+    """Make all comparisons in ``rows``, told apart by ``number``, ``key``, ``x`` and ``y``."""
+    by = ["number", "key", "x", "y"]
+    rows = rows.sort_by([(c, "ascending") for c in by]).combine_chunks()
+    names = np.stack([rows[c].to_numpy() for c in by])
+    starts = np.flatnonzero(np.concatenate(([True], (names[:, 1:] != names[:, :-1]).any(axis=0))))
+    sizes = np.diff(starts, append=len(rows))
+    links, low = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    units = unit_vectors(rows["data"].combine_chunks(), kind)
+    # Most keys are shared by two vectors that aren't near: those are compared at once.
+    a = starts[sizes == 2]
+    apart = np.einsum("ij,ij->i", units[a], units[a + 1]) < similarity - 1e-9
+    done = set(a[apart].tolist())
+    for start, size in zip(starts.tolist(), sizes.tolist()):
+        if size > 1 and start not in done:
+            links[start : start + size], first = compare_some(rows.slice(start, size), units[start : start + size], similarity)
+            low[start : start + size] = start + first
+    some = np.flatnonzero((links > 0) | (low != np.arange(len(low))))
+    return pa.table({"digest": rows["digest"].take(pa.array(some)), "links": pa.array(links[some]), "first": rows["digest"].take(pa.array(low[some]))})
+
+
 def compare(vectors: DataFrame, kind: np.dtype, similarity: float, block: int) -> DataFrame:
     """Compare vectors that share a key: ``digest``, ``links`` and ``first``, the digest of a vector that it's connected with.
 
     A pair that shares keys of several tables counts in the first of them. Vectors
     of a key shared by more than ``block`` are dealt into blocks, and each pair of
-    blocks is one comparison.
+    blocks is one comparison. A task makes comparisons of about ``TASK`` vectors.
     """
-    shared = vectors.select("digest", F.posexplode("keys").alias("number", "key"))
-    crowded = shared.groupBy("number", "key").agg(F.count("*").alias("n")).filter("n > 1")
-    members = shared.join(materialise(crowded, "shared-keys"), ["number", "key"])
+    shared = vectors.select("digest", F.octet_length("data").alias("size"), F.posexplode("keys").alias("number", "key"))
+    crowded = shared.groupBy("number", "key", "size").agg(F.count("*").alias("n")).filter("n > 1")
+    members = shared.join(materialise(crowded, "shared-keys"), ["number", "key", "size"])
     blocks = F.ceil(F.col("n") / block)
     members = members.withColumn("own", F.pmod(F.xxhash64("digest"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    members = members.select("number", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "digest")
-
-    def check(rows: pa.Table) -> pa.Table:
-        table, own = rows["number"][0].as_py(), rows["own"].to_numpy()
-        units = unit_vectors(rows["data"].combine_chunks(), kind)
-        near = units @ units.T >= similarity
-        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        counted = near.copy()
-        if rows["x"][0].as_py() != rows["y"][0].as_py():
-            counted &= own[:, None] != own[None, :]  # pairs inside a block have a comparison of their own
-        np.fill_diagonal(counted, False)
-        np.fill_diagonal(near, True)
-        if counted.any():
-            for earlier in range(table):
-                counted &= keys[:, earlier, None] != keys[None, :, earlier]
-        links = counted @ rows["copies"].to_numpy()
-        low = reached(near)
-        some = np.flatnonzero((links > 0) | (low != np.arange(len(low))))
-        return pa.table({"digest": rows["digest"].take(pa.array(some)), "links": pa.array(links[some], pa.int64()), "first": rows["digest"].take(pa.array(low[some]))})
-
-    found = members.join(vectors.select("digest", "data", "copies", "keys"), "digest")
-    return found.groupBy("number", "key", "x", "y").applyInArrow(check, "digest binary, links long, first binary")
+    members = materialise(members.select("number", "key", "size", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "digest"), "shared-by")
+    tasks = math.ceil(members.count() / TASK) or 1
+    found = members.withColumn("task", F.pmod(F.xxhash64("key", "x", "y"), F.lit(tasks))).join(vectors.select("digest", "data", "copies", "keys"), "digest")
+    return found.groupBy("size", "task").applyInArrow(lambda rows: compare_many(rows, kind, similarity), "digest binary, links long, first binary")
 
 
 def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, block: int = BLOCK) -> DataFrame:
