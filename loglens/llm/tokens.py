@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from loglens.llm.common import by_bytes, per_document
 from loglens.llm.words import Texts
 
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 8 << 20
 STRING_BYTES = 32 << 10
-#: A worker forgets its pieces beyond so many, which bounds its memory.
-KNOWN_PIECES = 1_000_000
+#: A worker forgets its pieces once they take so much memory, counting PIECE_BYTES for each beside its text.
+KNOWN_BYTES = 128 << 20
+PIECE_BYTES = 200
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
@@ -94,9 +95,11 @@ class PieceEncoder:
         self.length = np.concatenate([self.length, lengths])
         for piece in pieces.to_pylist():
             self.known[piece] = len(self.known)
+        self.held += len(distinct.data) + PIECE_BYTES * len(pieces)
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids = np.empty(0, np.uint32)
         self.begin, self.length = np.empty(0, np.int64), np.empty(0, np.int64)
 
@@ -114,7 +117,7 @@ class PieceEncoder:
         bounds = np.flatnonzero(cut)
         # One row for each piece, over the batch's own bytes.
         coded = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-        if len(self.known) > KNOWN_PIECES:
+        if self.held > KNOWN_BYTES:
             self.forget()
         number = np.array([self.known.get(x, -1) for x in coded.dictionary.to_pylist()], np.int64)
         new = np.flatnonzero(number < 0)
