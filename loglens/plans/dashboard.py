@@ -10,7 +10,7 @@ from loglens.operators import metrics as m
 from loglens.operators import series as s
 from loglens.operators.tree import flag_malicious
 from loglens.schemas import STORE_COLUMNS
-from loglens.sources.store import latest_per_key, read_results, stamp_versions, upsert_results
+from loglens.sources.store import latest_per_key, read_results, stamp_after_stored, upsert_results
 from loglens.sources.tables import read_table, scratch_dir
 
 # Default dashboard range: 2026-03-14 00:00 to 2026-03-15 00:00 UTC, both inclusive.
@@ -121,14 +121,14 @@ def backfill(store: str, metric: str, recomputed: DataFrame, batch_id: str | Non
     """Upsert recomputed window results as a new version of their keys.
 
     Keys not recomputed keep their stored values; no key is deleted. Each
-    run is a new batch whose rows carry a newer version, so running the
+    run is a new batch whose rows carry a version above all stored ones, so running the
     same backfill again stores the same values once more and reads back
     unchanged.
     """
     rows = recomputed.withColumn("metric", F.lit(metric))
     if "date" not in rows.columns:
         rows = rows.withColumn("date", utc_date("timestamp"))
-    upsert_results(stamp_versions(rows, 0), store, batch_id or f"backfill-{metric}-{uuid.uuid4().hex}")
+    upsert_results(stamp_after_stored(rows, store), store, batch_id or f"backfill-{metric}-{uuid.uuid4().hex}")
 
 
 def backfill_popular_pages(spark: SparkSession, folder: str) -> DataFrame:

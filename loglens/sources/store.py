@@ -1,14 +1,21 @@
-"""The metric result store: versioned Parquet partitioned by metric and date.
-
-Layout: ``<store>/metric=<m>/date=<d>/batch=<b>/part-*.parquet``. Every row
-carries its version, ``(written_at, write_id)``. An upsert appends one batch
-and then records it under ``<store>/_batches/<b>``; replaying a recorded
-batch id is skipped, so retries and replays change nothing and no file is
-ever deleted. Reads keep, per key, the row with the
-greatest version, so the last write wins without rewriting older files.
-Range reads prune on ``date`` and ``metric`` folders.
+"""The metric result store: versioned Parquet whose batches appear one commit at a time.
+
+A batch is written to a folder of its own, ``<store>/data/batch=<batch>~<attempt>``,
+partitioned by metric and date. An empty file of the folder's name under
+``<store>/commits`` then makes it part of the store. So a half-written batch is
+never read, and a batch that is committed already is skipped when it is replayed.
+Every row carries its version, ``(written_at, write_id)``; reads keep, per key, the
+row with the greatest, so the last write wins without rewriting older files.
+
+:func:`compact_results` folds all batches into one. A file under
+``<store>/snapshots`` names the new folder and those that it stands for; creating
+that file is the swap. Folders that a snapshot stands for aren't read any more, and
+storage rules may expire them once no reader is older than the snapshot.
 """
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -63,38 +70,89 @@ def stamp_versions(df: DataFrame, write_id: int | Column, written_at: Column | N
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def stamp_after_stored(df: DataFrame, store: str) -> DataFrame:
+    """Give result rows a version above every stored one, even those from a clock that ran ahead."""
+    last = read_store_rows(df.sparkSession, store).agg(F.max(F.unix_micros("written_at"))).first()[0]
+    now = F.current_timestamp()
+    return stamp_versions(df, 0, now if last is None else F.greatest(now, F.timestamp_micros(F.lit(last + 1))))
+
+
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted names of the files that match a path pattern."""
+    path, fs = _path(spark, pattern)
+    return sorted(found.getPath().getName() for found in fs.globStatus(path) or [])
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file; an error if it exists."""
+    p, fs = _path(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _write(rows: DataFrame, store: str, folder: str) -> None:
+    rows.write.partitionBy("metric", "date").parquet(f"{store.rstrip('/')}/data/batch={folder}")
 
 
 def upsert_results(df: DataFrame, store: str, batch_id: str) -> bool:
     """Write one batch of result rows into the store; False if it was already written.
 
     ``df`` holds ``metric``, key and value columns and the version columns
-    ``written_at`` and ``write_id``. Nothing is ever deleted: rows are
-    appended under ``batch=<batch_id>`` folders, and a marker written after
-    the rows records the batch as committed, so a replayed batch id is
-    skipped. A retry after a crash between the rows and the marker appends
-    the same rows again, which reads back to the same latest values.
+    ``written_at`` and ``write_id``. A batch id takes letters, digits and ``._-``.
     """
-    marker = f"{store.rstrip('/')}/_batches/{batch_id}"
-    spark = df.sparkSession
-    if path_exists(spark, marker):
+    if not re.fullmatch(r"[\w.-]+", batch_id):
+        raise ValueError(f"not a batch id: {batch_id!r}")
+    spark, commits = df.sparkSession, f"{store.rstrip('/')}/commits"
+    if list_names(spark, f"{commits}/{batch_id}~*"):
         return False
-    (
-        _conform(df)
-        .withColumn("batch", F.lit(str(batch_id)))
-        .write.mode("append")
-        .partitionBy("metric", "date", "batch")
-        .parquet(store)
-    )
-    spark.createDataFrame([(str(batch_id),)], "batch string").write.mode("errorifexists").json(marker)
+    folder = f"{batch_id}~{uuid.uuid4().hex}"
+    _write(_conform(df), store, folder)
+    create_file(spark, f"{commits}/{folder}")
     return True
 
 
+def live_folders(spark: SparkSession, store: str, committed: list[str]) -> list[str]:
+    """Names of the data folders that make up the store with these ``committed`` batches."""
+    root = store.rstrip("/")
+    snapshots = list_names(spark, f"{root}/snapshots/*")
+    if not snapshots:
+        return committed
+    # One line for each folder: the compacted one with a plus, those that it stands for with a minus.
+    lines = [r["value"] for r in spark.read.text(f"{root}/snapshots/{snapshots[-1]}").collect()]
+    folded = {x[1:] for x in lines if x[0] == "-"}
+    return [x[1:] for x in lines if x[0] == "+"] + [x for x in committed if x not in folded]
+
+
+def compact_results(spark: SparkSession, store: str) -> DataFrame:
+    """Fold all batches of the store into one that holds only the latest write of each key.
+
+    Returns per ``metric`` and ``date`` the ``writes`` before, those ``kept`` and those
+    ``removed``, each counted under its own metric and date. Reading the store gives the same
+    rows before and after. Stopped midway, the job changes nothing; batches
+    committed meanwhile stay as they are; of two compactions at once, one fails.
+    """
+    root = store.rstrip("/")
+    number = len(list_names(spark, f"{root}/snapshots/*"))
+    committed = list_names(spark, f"{root}/commits/*")
+    rows = _read_folders(spark, store, live_folders(spark, store, committed))
+    kept = latest_per_key(rows, KEY_COLUMNS, [*VALUE_COLUMNS, *VERSION_COLUMNS], VERSION_COLUMNS)
+    folder = f"compact~{uuid.uuid4().hex}"
+    # Ranges keep a date's rows in few files, however many tasks write.
+    _write(_conform(kept).repartitionByRange("metric", "date", "timestamp", "path"), store, folder)
+    create_file(spark, f"{root}/snapshots/{number:012d}", "\n".join(["+" + folder, *["-" + x for x in committed]]))
+    writes = rows.groupBy("metric", "date").agg(F.count("*").alias("writes"))
+    left = _read_folders(spark, store, [folder]).groupBy("metric", "date").agg(F.count("*").alias("kept"))
+    report = writes.join(left, ["metric", "date"], "left").fillna(0, ["kept"])
+    return report.withColumn("removed", F.col("writes") - F.col("kept"))
+
+
 def latest_per_key(
     df: DataFrame,
     keys: list[str],
@@ -112,9 +170,16 @@ def latest_per_key(
     )
 
 
+def _read_folders(spark: SparkSession, store: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORED)
+    data = spark.read.schema(STORED).option("basePath", f"{store.rstrip('/')}/data")
+    return data.parquet(*[f"{store.rstrip('/')}/data/batch={x}" for x in folders])
+
+
 def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
-    """All stored versions, with partition columns typed by the declared schema."""
-    return spark.read.schema(STORED).parquet(store)
+    """All versions that the store holds."""
+    return _read_folders(spark, store, live_folders(spark, store, list_names(spark, f"{store.rstrip('/')}/commits/*")))
 
 
 def read_results(

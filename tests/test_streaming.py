@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import metrics as m
 from loglens.schemas import ACCESS, ENVELOPE
-from loglens.sources.store import read_results
+from loglens.sources.store import list_names, read_results
 from loglens.streaming import jobs
 
 ONCE = {"availableNow": True}
@@ -98,5 +98,5 @@ def test_batches_are_named_by_the_query_that_a_checkpoint_keeps(spark, tmp_dir):
         query.awaitTermination()
         names.append(str(query.id))
         assert jobs.writer_token(spark, cp) == names[0] == str(query.id)
-    batches = {r["batch"] for r in spark.read.parquet(store + "/metric=popular").select("batch").distinct().collect()}
+    batches = list_names(spark, store + "/commits/*")
     assert batches and all(str(b).startswith(names[0]) for b in batches)
