@@ -86,24 +86,15 @@ def request_latency(access: DataFrame, client: DataFrame) -> DataFrame:
     )
 
 
-def _client_summary(client: DataFrame) -> DataFrame:
-    """Per request id: min, max, exact sum and counts of client times.
-
-    The latency statistics of all pairs of one access row follow from these,
-    so the join emits one row per access row instead of m*n pairs, and a hot
-    request id costs nothing extra.
-    """
+def _time_summary(records: DataFrame, prefix: str, *keys: str) -> DataFrame:
+    """Per request id and ``keys``: least, greatest and exact sum of the times, their number and the rows."""
     ts = F.col("timestamp")
-    return (
-        client.filter(F.col("user").isNotNull())
-        .groupBy("user")
-        .agg(
-            F.min(ts).alias("c_min"),
-            F.max(ts).alias("c_max"),
-            F.sum(ts.cast("decimal(38,0)")).alias("c_sum"),
-            F.count(ts).alias("c_n"),
-            F.count(F.lit(1)).alias("c_rows"),
-        )
+    return records.filter(F.col("user").isNotNull()).groupBy("user", *keys).agg(
+        F.min(ts).alias(prefix + "min"),
+        F.max(ts).alias(prefix + "max"),
+        F.sum(ts.cast("decimal(38,0)")).alias(prefix + "sum"),
+        F.count(ts).alias(prefix + "n"),
+        F.count(F.lit(1)).alias(prefix + "rows"),
     )
 
 
@@ -119,45 +110,35 @@ def latency_stats(
     """Min, max and mean latency per window of server time (batch).
 
     Equivalent to aggregating every pair of :func:`request_latency` with a
-    non-null server time, computed from per-request client summaries:
-    for an access row at time t and client times C, the pair latencies have
-    min ``min(C) - t``, max ``max(C) - t`` and sum ``sum(C) - |C| * t``. Sums
-    are exact decimals, so no overflow whatever the skew.
+    non-null server time, without forming the pairs: both logs are first reduced to
+    one row per request id (and window), so an id that many rows share, such as
+    ``-``, is joined once per window. For m server times A and n client times C, the
+    latencies have min ``min(C) - max(A)``, max ``max(C) - min(A)`` and sum
+    ``m * sum(C) - n * sum(A)``. Sums are exact decimals.
 
     ``label`` is 'end' or 'start' (the prototype variant), which also picks
     the date; ``server_minus_client`` flips the sign; ``integer_avg`` gives
     the mean as a BIGINT truncated toward zero; ``by_section`` adds a
     ``path`` key and a ``pairs`` count.
     """
-    a = access.filter(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
+    sections = ["section"] if by_section else []
+    a = access.filter(F.col("timestamp").isNotNull())
     if by_section:
         a = with_section(a)
-    a = a.select("user", "timestamp", *(["section"] if by_section else []))
-    j = a.join(_client_summary(client), "user", "inner")
-    t = F.col("timestamp")
-    n = F.col("c_n")
+    a = a.select("user", "timestamp", F.window(event_time("timestamp"), size).alias("w"), *sections)
+    j = _time_summary(a, "a_", "w", *sections).join(_time_summary(client, "c_"), "user")
+    lo, hi = F.col("c_min") - F.col("a_max"), F.col("c_max") - F.col("a_min")
+    exact = lambda n, total: F.col(n).cast("decimal(19,0)") * F.col(total)
+    # Without a client time there is no sum, and no latency.
+    total = F.coalesce(exact("a_n", "c_sum") - exact("c_n", "a_sum"), F.lit(0)).cast("decimal(38,0)")
     if server_minus_client:
-        lo, hi = t - F.col("c_max"), t - F.col("c_min")
-        total = n.cast("decimal(38,0)") * t.cast("decimal(38,0)") - F.col("c_sum")
-    else:
-        lo, hi = F.col("c_min") - t, F.col("c_max") - t
-        total = F.col("c_sum") - n.cast("decimal(38,0)") * t.cast("decimal(38,0)")
-    per_row = j.select(
-        event_time("timestamp").alias("event_time"),
-        *(["section"] if by_section else []),
-        lo.alias("lo"),
-        hi.alias("hi"),
-        F.coalesce(total, F.lit(0).cast("decimal(38,0)")).alias("total"),
-        n.alias("n"),
-        F.col("c_rows").alias("rows"),
-    )
-    keys = [F.window("event_time", size).alias("w")] + (["section"] if by_section else [])
-    agg = per_row.groupBy(*keys).agg(
-        F.min("lo").alias("min"),
-        F.max("hi").alias("max"),
-        F.sum("total").alias("total"),
-        F.sum("n").alias("n"),
-        F.sum("rows").alias("pairs"),
+        lo, hi, total = -hi, -lo, -total
+    agg = j.groupBy("w", *sections).agg(
+        F.min(lo).alias("min"),
+        F.max(hi).alias("max"),
+        F.sum(total).alias("total"),
+        F.sum(F.col("a_n") * F.col("c_n")).alias("n"),
+        F.sum(F.col("a_rows") * F.col("c_rows")).alias("pairs"),
     )
     if integer_avg:
         avg = F.when(F.col("n") > 0, F.expr("total div n")).cast("bigint")
@@ -171,20 +152,13 @@ def latency_stats(
     return agg.select(date.alias("date"), ts.alias("timestamp"), "min", "max", avg.alias("avg"))
 
 
-def stream_latency_stats(
-    access: DataFrame,
-    client: DataFrame,
-    size: str = WINDOW,
-    delay: str = DELAY,
-    max_gap: str | None = "60 seconds",
-) -> DataFrame:
-    """Latency statistics over two record streams, joined then windowed.
+def latency_pairs(access: DataFrame, client: DataFrame, delay: str = DELAY, max_gap: str | None = "60 seconds") -> DataFrame:
+    """``server_time`` and ``latency`` of every pair of records with the same request id, from two streams.
 
     Both inputs carry a watermark. With ``max_gap`` a pair needs the client
     time within ``max_gap`` of the server time (both ends inclusive), which
     lets the join expire its state; ``max_gap=None`` keeps state for ever,
-    as an unbounded join must. The window runs on the server time after the
-    join, without a second watermark. Works on batch input too.
+    as an unbounded join must. Works on batch input too.
     """
     a = with_event_time(
         access.filter(F.col("user").isNotNull() & F.col("timestamp").isNotNull()).select(
@@ -206,11 +180,27 @@ def stream_latency_stats(
     if max_gap:
         gap = F.expr(f"INTERVAL {max_gap}")
         cond = cond & F.col("client_time").between(F.col("server_time") - gap, F.col("server_time") + gap)
-    pairs = a.join(c, cond, "inner").select(
-        "server_time", (F.col("timestamp_client") - F.col("timestamp_server")).alias("latency")
-    )
+    return a.join(c, cond, "inner").select("server_time", (F.col("timestamp_client") - F.col("timestamp_server")).alias("latency"))
+
+
+def pair_latency_stats(pairs: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Min, max and mean latency per window of the pairs' server time."""
     agg = pairs.groupBy(F.window("server_time", size).alias("w")).agg(
         F.min("latency").alias("min"), F.max("latency").alias("max"), F.avg("latency").alias("avg")
     )
     ts, date = _label(F.col("w"), "end")
     return agg.select(date.alias("date"), ts.alias("timestamp"), "min", "max", "avg")
+
+
+def stream_latency_stats(
+    access: DataFrame,
+    client: DataFrame,
+    size: str = WINDOW,
+    delay: str = DELAY,
+    max_gap: str | None = "60 seconds",
+) -> DataFrame:
+    """Latency statistics over two record streams, joined by :func:`latency_pairs` and then windowed.
+
+    The window runs on the server time after the join, without a second watermark.
+    """
+    return pair_latency_stats(latency_pairs(access, client, delay, max_gap), size)

@@ -15,9 +15,10 @@ from loglens.functions.times import access_time, client_time
 from loglens.schemas import ACCESS_COLUMNS, CLIENT_COLUMNS
 
 # Combined access-log line: IP IDENT USER [TIME] "METHOD PATH HTTP/VERSION"
-# STATUS BYTES "REFERER" "AGENT", single spaces, optional trailing CR.
+# STATUS BYTES "REFERER" "AGENT", single spaces, optional trailing CR. Only the
+# referer and the agent may be empty.
 ACCESS_LINE = (
-    r'^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]*)" '
+    r'^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]+)" '
     r'([^ ]+) ([^ ]+) "([^"]*)" "([^"]*)"\r?\z'
 )
 

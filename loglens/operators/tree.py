@@ -2,10 +2,10 @@
 
 A tree is a table with one row per node (``node_id``, ``parent_id``,
 ``position`` among siblings, ``field``, ``operator`` and ``threshold`` of the
-node's predicate, and class counts). Scoring compiles the tree once into a
-nested ``CASE WHEN`` column, so every request is scored inside whole-stage
-generated code in a single pass with no join and no Python. The tree is a
-model of bounded size: its node count is checked before it is compiled.
+node's predicate, and class counts). Scoring turns it into a few flat arrays that
+go along with the plan, and every request walks through them from the root to its
+leaf, inside the JVM and without a join. The arrays take about 20 bytes a node,
+and a request as many steps as the longest path has tests.
 
 Semantics: from the root, children are tried in position order and the
 first child whose predicate holds is entered ('true' always holds,
@@ -15,13 +15,14 @@ the probability is count_1 / (count_0 + count_1). Features are rounded to
 32-bit floats before comparing, since the model declares float inputs.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import pack_prefix
 
 TREE_FEATURES = ["timestamp", "method", "httpCode", "userAgent"]
-MAX_TREE_NODES = 50_000
 
 
 def tree_feature_columns(width: int = 3, as_float: bool = True) -> dict[str, Column]:
@@ -37,29 +38,16 @@ def tree_feature_columns(width: int = 3, as_float: bool = True) -> dict[str, Col
     return raw
 
 
-def load_tree(nodes: DataFrame, max_nodes: int = MAX_TREE_NODES) -> list:
-    """Node rows of a tree, after checking that its size is bounded."""
-    rows = (
-        nodes.select("node_id", "parent_id", "position", "field", "operator", "threshold", "count_0", "count_1")
-        .limit(max_nodes + 1)
-        .collect()
-    )
-    if len(rows) > max_nodes:
-        raise ValueError(f"tree has more than {max_nodes} nodes; score it with an MLlib model instead")
-    return rows
-
+#: Where a walk ends: without a probability, or (from here downwards) at a leaf.
+NOWHERE, LEAF = -1, -2
 
-def _sql_number(v: float) -> str:
-    return "CAST(" + repr(float(v)) + " AS DOUBLE)"
 
+def flatten_tree(rows: list, fields: list[str]) -> tuple[dict[str, list], int, int]:
+    """The tests of a tree as arrays, the place of the first one, and the number of tests on the longest path.
 
-def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
-    """The probability of class 1 as one nested SQL ``CASE`` expression.
-
-    ``features`` maps a tree field to the SQL name of its input column. The
-    expression is built as text and parsed once by Spark, which keeps the
-    driver-side cost linear in the number of nodes. Node 0 is the root; nodes that
-    it doesn't reach are ignored.
+    Test ``i`` compares the value of ``field[i]`` with ``threshold[i]`` and leads to
+    the test ``yes[i]`` or ``no[i]``, to leaf ``n`` (``LEAF - n``) or to ``NOWHERE``.
+    Node 0 is the root; nodes that it doesn't reach are ignored.
     """
     children: dict = {}
     for r in rows:
@@ -68,55 +56,74 @@ def compile_tree_sql(rows: list, features: dict[str, str]) -> str:
     root = next((r for r in rows if r["node_id"] == 0), None)
     if root is None:
         raise ValueError("a tree needs a root, node 0")
-
-    def leaf_value(r) -> str:
-        total = (r["count_0"] or 0) + (r["count_1"] or 0)
-        if total == 0:
-            return "CAST(NULL AS DOUBLE)"
-        return _sql_number(float(r["count_1"]) / float(total))
-
-    def build(node, depth: int) -> str:
-        if depth > 10_000:
-            raise ValueError("tree is too deep or has a cycle")
+    out: dict[str, list] = {"field": [], "threshold": [], "yes": [], "no": [], "leaf": []}
+    waiting, entered, start = [(root, None)], set(), NOWHERE
+    # Nodes are entered before their children, so every test leads to later ones.
+    for node, test in waiting:
+        if node["node_id"] in entered:
+            raise ValueError("the parent links of the tree form a cycle")
+        entered.add(node["node_id"])
         kids = sorted(children.get(node["node_id"], []), key=lambda k: (k["position"] is None, k["position"]))
+        place = len(out["field"])
         if not kids:
-            return leaf_value(node)
-        parts = []
+            total = (node["count_0"] or 0) + (node["count_1"] or 0)
+            place = LEAF - len(out["leaf"]) if total else NOWHERE
+            if total:
+                out["leaf"].append((node["count_1"] or 0) / total)
         for k in kids:
-            op = k["operator"]
-            if op == "true":
-                parts.append(f"WHEN TRUE THEN {build(k, depth + 1)}")
-                break
-            if op is None or op == "lessOrEqual" and (k["field"] is None or k["threshold"] is None):
+            always = k["operator"] == "true"
+            if not always and (k["operator"] is None or k["operator"] == "lessOrEqual" and (k["field"] is None or k["threshold"] is None)):
                 # The test can't be made, so neither it nor what follows it can be chosen.
-                parts.append("WHEN TRUE THEN CAST(NULL AS DOUBLE)")
+                if k is kids[0]:
+                    place = NOWHERE
                 break
-            if op != "lessOrEqual":
-                raise ValueError(f"unsupported tree predicate {op!r}")
-            if k["field"] not in features:
+            if not always and k["operator"] != "lessOrEqual":
+                raise ValueError(f"unsupported tree predicate {k['operator']!r}")
+            if not always and k["field"] not in fields:
                 raise ValueError(f"unknown tree feature {k['field']!r}")
-            f = features[k["field"]]
-            parts.append(f"WHEN {f} IS NULL THEN CAST(NULL AS DOUBLE)")
-            parts.append(f"WHEN {f} <= {_sql_number(k['threshold'])} THEN {build(k, depth + 1)}")
-        return "CASE " + " ".join(parts) + " END"
+            if k is not kids[0]:
+                out["no"][-1] = len(out["field"])
+            waiting.append((k, len(out["field"])))
+            # A test that always holds compares the constant after the features.
+            out["field"].append(len(fields) if always else fields.index(k["field"]))
+            out["threshold"].append(0.0 if always else k["threshold"])
+            out["yes"].append(NOWHERE)
+            out["no"].append(NOWHERE)
+            if always:
+                break
+        if test is None:
+            start = place
+        else:
+            out["yes"][test] = place
+    longest = [0] * (len(out["field"]) + 1)
+    for i in reversed(range(len(out["field"]))):
+        longest[i] = 1 + max(longest[max(out[way][i], -1)] for way in ("yes", "no"))
+    return out, start, longest[max(start, -1)]
+
 
-    return build(root, 0)
+def walk_tree(rows: list, features: list[str], values: Column) -> Column:
+    """The probability of class 1, for the array ``values`` of the features' values and a zero."""
+    tree, start, longest = flatten_tree(rows, features)
+    kinds = {"threshold": "double", "leaf": "double"}
+    # Texts that the optimizer reads once into literals.
+    table = {k: F.from_json(F.lit(json.dumps(v)), f"array<{kinds.get(k, 'int')}>") for k, v in tree.items()}
 
+    def step(at: Column, _: Column) -> Column:
+        value = values[table["field"][at]]
+        chosen = F.when(value.isNull(), NOWHERE).when(value <= table["threshold"][at], table["yes"][at]).otherwise(table["no"][at])
+        return F.when(at < 0, at).otherwise(chosen)
 
-def compile_tree(rows: list, features: dict[str, str]) -> Column:
-    """The probability of class 1 as a column, from :func:`compile_tree_sql`."""
-    return F.expr(compile_tree_sql(rows, features)).cast("double")
+    end = F.aggregate(F.array_repeat(F.lit(0), longest), F.lit(start), step)
+    return F.when(end <= LEAF, table["leaf"][LEAF - end])
 
 
-def score_tree(
-    df: DataFrame, nodes: DataFrame, width: int = 3, max_nodes: int = MAX_TREE_NODES
-) -> DataFrame:
+def score_tree(df: DataFrame, nodes: DataFrame, width: int = 3) -> DataFrame:
     """``df`` plus ``probability``, P(malicious) from the tree in ``nodes``."""
-    feats = tree_feature_columns(width)
-    cols = {name: "_feat_" + name for name in feats}
-    staged = df.select("*", *[feats[n].alias(cols[n]) for n in feats])
-    prob = compile_tree(load_tree(nodes, max_nodes), {n: f"`{c}`" for n, c in cols.items()})
-    return staged.select(*df.columns, prob.alias("probability"))
+    features = tree_feature_columns(width)
+    values = F.array(*features.values(), F.lit(0).cast("float"))
+    staged = df.select("*", values.alias("_features"))
+    rows = nodes.select("node_id", "parent_id", "position", "field", "operator", "threshold", "count_0", "count_1").collect()
+    return staged.select(*df.columns, walk_tree(rows, list(features), F.col("_features")).alias("probability"))
 
 
 def flag_from_probability(probability: str | Column = "probability", threshold: float = 0.5) -> Column:

@@ -29,10 +29,10 @@ def parse_access_lines(spark: SparkSession, folder: str) -> DataFrame:
 PARSE_ACCESS_LINES_SQL = r"""
 WITH m AS (
   SELECT regexp_extract(message,
-    '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]*)" ([0-9]+) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?$',
+    '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]+)" ([0-9]+) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?$',
     ['ip', 'ident', 'user', 'ts', 'method', 'path', 'ver', 'code', 'bytes', 'ref', 'agent']) AS g,
     regexp_matches(message,
-    '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]*)" ([0-9]+) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?$') AS ok
+    '^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) HTTP/([^"]+)" ([0-9]+) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?$') AS ok
   FROM log_envelopes WHERE list_contains(tags, 'access')
 ), t AS (
   SELECT g, epoch_ms(coalesce(try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S.%g %z'),

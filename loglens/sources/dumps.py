@@ -1,12 +1,12 @@
 """Text dumps from operator shells: a topic console dump and a result-table dump."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loglens.functions.times import dump_time
 from loglens.schemas import ACCESS
-from pyspark.sql.types import StringType, StructField, StructType
-
+from loglens.sources.topics import parse_json
 
 # Status fields are read as text and then checked, so a quoted string of
 # digits still gives the integer status.
@@ -18,6 +18,17 @@ _DUMP_SCHEMA = StructType(
 )
 
 
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    Spark's JSON functions ignore what follows the first value. Inside brackets only
+    ``]`` could follow it unnoticed, and inside an object only a comma, so what passes both is whole.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"record":'), text, F.lit(',"end":0}')))) == 2
+    return F.coalesce(F.ltrim(text).startswith("{") & alone & inside, F.lit(False))
+
+
 def classify_dump_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """Mark each line of a topic dump: 'status', 'blank', 'record' or 'malformed'."""
     t = F.col(text_col)
@@ -25,7 +36,7 @@ def classify_dump_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
         "kind",
         F.when(t.startswith("%"), "status")
         .when(F.trim(t) == "", "blank")
-        .when(F.json_object_keys(t).isNotNull(), "record")
+        .when(is_object(t), "record")
         .otherwise("malformed"),
     )
 
@@ -39,7 +50,7 @@ def read_topic_dump(lines: DataFrame, text_col: str = "text", keep: list[str] |
     is that integer. Columns named in ``keep`` are carried along.
     """
     recs = classify_dump_lines(lines, text_col).filter(F.col("kind") == "record")
-    parsed = F.from_json(F.col(text_col), _DUMP_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = parse_json(F.col(text_col), _DUMP_SCHEMA, any_type=["httpCode"])
     out = recs.select(parsed.alias("_r"), *(keep or []))
     cols = []
     for f in ACCESS.fields:

@@ -9,7 +9,7 @@ def read_logs(spark: SparkSession, folder: str, tag: str, streaming: bool = Fals
 
     A trailing carriage return belongs to the line terminator and is removed;
     an empty line gives an empty message. ``path`` is the full path of the
-    source file. As a stream, each new file is read once when it appears:
+    source file, with its scheme unless that is the local file system's. As a stream, each new file is read once when it appears:
     logs must be rotated into new files, since a file is never re-read.
     """
     reader = spark.readStream if streaming else spark.read
@@ -17,5 +17,5 @@ def read_logs(spark: SparkSession, folder: str, tag: str, streaming: bool = Fals
     return lines.select(
         F.regexp_replace(F.col("value"), r"\r\z", "").alias("message"),
         F.array(F.lit(tag)).alias("tags"),
-        F.col("_metadata.file_path").alias("path"),
+        F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "^file:/+", "/").alias("path"),
     )

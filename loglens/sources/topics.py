@@ -5,9 +5,11 @@ On a cluster it is a Kafka topic; here and in tests it is a folder of JSON
 lines, which the file sink writes exactly once per micro-batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 VALUE_SCHEMA = StructType([StructField("value", StringType())])
 
@@ -22,6 +24,25 @@ def encode_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
+def parse_json(value: Column, schema: StructType, any_type: Collection[str] = ()) -> Column:
+    """A JSON object as a struct, in which a value of the wrong type is null.
+
+    Spark reads a number in a text field as its digits. Messages in which a text
+    field may hold something else than text are rare; only those are parsed with the
+    values' types. Fields in ``any_type`` take any value as text.
+    """
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType) and f.name not in any_type]
+    loose = F.from_json(value, schema, {"mode": "PERMISSIVE"})
+    if not text:
+        return loose
+    typed = F.from_json(value, StructType([StructField(f.name, VariantType() if f.name in text else f.dataType) for f in schema.fields]), {"mode": "PERMISSIVE"})
+    strict = F.struct(*[
+        F.when(F.schema_of_variant(typed[f]) == "STRING", F.variant_get(typed[f], "$", "string")).alias(f) if f in text else typed[f].alias(f)
+        for f in schema.fieldNames()
+    ])
+    return F.when(value.rlike(rf'"({"|".join(text)})"\s*:\s*[^"n\s]'), strict).otherwise(loose)
+
+
 def decode_records(df: DataFrame, schema: StructType, value_col: str = "value") -> DataFrame:
     """Typed rows from JSON messages with a declared schema.
 
@@ -29,8 +50,7 @@ def decode_records(df: DataFrame, schema: StructType, value_col: str = "value")
     gives null, unknown keys are ignored. A message that is not JSON gives a
     row of nulls, so no message is lost.
     """
-    parsed = F.from_json(F.col(value_col), schema, {"mode": "PERMISSIVE"})
-    return df.select(parsed.alias("_r")).select(
+    return df.select(parse_json(F.col(value_col), schema).alias("_r")).select(
         *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields]
     )
 
@@ -71,6 +91,7 @@ def write_topic(
     fmt: str = "files",
     topic: str | None = None,
     trigger: dict | None = None,
+    options: dict | None = None,
 ):
     """Publish a streaming ``value`` column; returns the started query.
 
@@ -83,11 +104,8 @@ def write_topic(
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True})
     )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
     if fmt == "kafka":
-        return (
-            writer.format("kafka")
-            .option("kafka.bootstrap.servers", sink)
-            .option("topic", topic)
-            .start()
-        )
+        return writer.format("kafka").option("kafka.bootstrap.servers", sink).option("topic", topic).start()
     return writer.format("text").outputMode("append").start(sink)

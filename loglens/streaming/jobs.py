@@ -3,12 +3,14 @@
 Every job takes its source, sink and checkpoint locations, fails at once
 with a clear message when one is missing, keeps read positions and operator
 state in its checkpoint, and writes each micro-batch exactly once: file
-sinks commit through their log, and ``foreachBatch`` sinks write a folder
-named by the query and batch id once, so a retried batch is skipped.
-
-Sources are either a folder of Parquet tables (``source_table`` picks the
-files named ``<table>.parquet``) or a topic of JSON messages
-(``source_format="json"``), decoded with a declared schema.
+sinks commit through their log, and results reach the store as batches named
+by the query and batch id, so a retried batch is skipped.
+
+``source_format`` says what a source is: ``parquet`` is a folder of tables, of
+which ``source_table`` picks one (or a folder of Parquet files, without it),
+``json`` a folder of JSON messages, and ``kafka`` the topic ``source_table`` of
+the brokers in ``source``. ``sink_format`` likewise takes ``files`` or ``kafka``
+with a ``topic``. ``options`` go to Spark's reader, ``sink_options`` to its writer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +21,13 @@ from pyspark.sql.types import StructType
 from loglens.functions.times import utc_date
 from loglens.operators import metrics as m
 from loglens.operators import parse as p
+from loglens.operators.deliveries import drop_repeated_deliveries
 from loglens.operators.learn import load_model, score_with_model
 from loglens.operators.tree import flag_from_probability, score_tree
 from loglens.schemas import ACCESS, ACCESS_COLUMNS, CLIENT, ENVELOPE
-from loglens.sources.store import path_exists, stamp_versions, upsert_results
+from loglens.sources.store import stamp_versions, upsert_results
 from loglens.sources.tables import read_table_stream
-from loglens.sources.topics import decode_records, encode_records, read_topic
+from loglens.sources.topics import decode_records, encode_records, read_topic, write_topic
 
 # Metric jobs checkpoint every two minutes by default.
 DEFAULT_TRIGGER = {"processingTime": "120 seconds"}
@@ -44,17 +47,19 @@ def read_records(
     source_format: str = "parquet",
     source_table: str | None = None,
     max_files_per_trigger: int | None = None,
+    options: dict | None = None,
 ) -> DataFrame:
     """A record stream with a declared schema; missing JSON fields become null."""
+    options = dict(options or {})
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    if source_format == "kafka":
+        return decode_records(read_topic(spark, source, "kafka", source_table, options), schema)
     if source_format == "json":
-        opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
-        return decode_records(read_topic(spark, source, options=opts), schema)
+        return decode_records(read_topic(spark, source, options=options), schema)
     if source_table:
         return read_table_stream(spark, source, source_table, schema, max_files_per_trigger)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
 def writer_token(spark: SparkSession, checkpoint: str) -> str:
@@ -67,12 +72,20 @@ def writer_token(spark: SparkSession, checkpoint: str) -> str:
     return metadata.first()["id"]
 
 
-def start_upsert(result: DataFrame, metric: str, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stream window results into the result store, one store batch per micro-batch."""
+def write_console(result: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print each batch of a result stream, with whole values."""
+    writer = result.writeStream.format("console").option("truncate", False).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
+def start_upsert(
+    result: DataFrame, metric: str, store: str, checkpoint: str, trigger: dict | None = None, console: bool = False
+) -> StreamingQuery:
+    """Stream window results into the result store, one store batch per micro-batch, or print them."""
+    if console:
+        return write_console(result, checkpoint, trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         token = writer_token(batch.sparkSession, checkpoint)
         rows = batch.withColumn("metric", F.lit(metric))
         if "date" not in rows.columns:
@@ -98,11 +111,13 @@ def start_popular_pages(
     trigger: dict | None = None,
     delay: str = m.DELAY,
     max_files_per_trigger: int | None = None,
+    options: dict | None = None,
+    console: bool = False,
 ) -> StreamingQuery:
     """Popular pages: requests per section and 15-second window, upserted by (path, timestamp)."""
-    require_locations(source=source, store=store, checkpoint=checkpoint)
-    access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger)
-    return start_upsert(m.popular_pages(access, delay=delay), "popular", store, checkpoint, trigger)
+    require_locations(source=source, store=store or console, checkpoint=checkpoint)
+    access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger, options)
+    return start_upsert(m.popular_pages(access, delay=delay), "popular", store, checkpoint, trigger, console)
 
 
 def start_malicious_access(
@@ -117,23 +132,25 @@ def start_malicious_access(
     trigger: dict | None = None,
     delay: str = m.DELAY,
     max_files_per_trigger: int | None = None,
+    options: dict | None = None,
+    console: bool = False,
 ) -> StreamingQuery:
     """Score each request with a tree, count requests and flagged ones per window.
 
     The model is either a node table (compiled once into the plan when the
     query starts) or an MLlib model saved by the training job.
     """
-    require_locations(source=source, store=store, checkpoint=checkpoint)
+    require_locations(source=source, store=store or console, checkpoint=checkpoint)
     if tree_nodes is None and not model_path:
         raise ValueError("missing model: give tree_nodes or model_path")
-    access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger)
+    access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger, options)
     access = access.filter(F.col("timestamp").isNotNull())
     if tree_nodes is not None:
         scored = score_tree(access, tree_nodes)
         flagged = scored.select(*ACCESS_COLUMNS, flag_from_probability("probability").alias("malicious"))
     else:
         flagged = score_with_model(access, load_model(model_path), flag_col="malicious").drop("probability")
-    return start_upsert(m.malicious_counts(flagged, delay=delay), "malicious", store, checkpoint, trigger)
+    return start_upsert(m.malicious_counts(flagged, delay=delay), "malicious", store, checkpoint, trigger, console)
 
 
 def start_latency(
@@ -149,13 +166,65 @@ def start_latency(
     trigger: dict | None = None,
     delay: str = m.DELAY,
     max_files_per_trigger: int | None = None,
+    options: dict | None = None,
+    console: bool = False,
 ) -> StreamingQuery:
     """Latency: join the two record streams, window on server time, upsert by timestamp."""
-    require_locations(access_source=access_source, client_source=client_source, store=store, checkpoint=checkpoint)
-    access = read_records(spark, access_source, ACCESS, source_format, access_table, max_files_per_trigger)
-    client = read_records(spark, client_source, CLIENT, source_format, client_table, max_files_per_trigger)
+    require_locations(access_source=access_source, client_source=client_source, store=store or console, checkpoint=checkpoint)
+    access = read_records(spark, access_source, ACCESS, source_format, access_table, max_files_per_trigger, options)
+    client = read_records(spark, client_source, CLIENT, source_format, client_table, max_files_per_trigger, options)
     result = m.stream_latency_stats(access, client, delay=delay, max_gap=max_gap)
-    return start_upsert(result, "latency", store, checkpoint, trigger)
+    return start_upsert(result, "latency", store, checkpoint, trigger, console)
+
+
+def start_request_pairs(
+    spark: SparkSession,
+    access_source: str,
+    client_source: str,
+    pairs: str,
+    checkpoint: str,
+    source_format: str = "parquet",
+    access_table: str | None = "access_records",
+    client_table: str | None = "client_records",
+    max_gap: str = "60 seconds",
+    delay: str = m.DELAY,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    options: dict | None = None,
+) -> StreamingQuery:
+    """Join the two record streams and write each pair's server time and latency to the folder ``pairs``.
+
+    A record that arrives behind the watermark pairs with nothing. See :func:`start_pair_latency`.
+    """
+    require_locations(access_source=access_source, client_source=client_source, pairs=pairs, checkpoint=checkpoint)
+    access = read_records(spark, access_source, ACCESS, source_format, access_table, max_files_per_trigger, options)
+    client = read_records(spark, client_source, CLIENT, source_format, client_table, max_files_per_trigger, options)
+    joined = m.latency_pairs(access, client, delay, max_gap)
+    return joined.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start(pairs)
+
+
+def start_pair_latency(
+    spark: SparkSession,
+    pairs: str,
+    store: str,
+    checkpoint: str,
+    max_gap: str = "60 seconds",
+    delay: str = m.DELAY,
+    trigger: dict | None = None,
+    console: bool = False,
+) -> StreamingQuery:
+    """Latency per window from the pairs of :func:`start_request_pairs`, none of which is dropped.
+
+    In one query with the join, a window would share its watermark and so drop pairs
+    whose client line came last. Here windows wait for two gaps more than the join does: a pair's
+    server time lies at most one gap behind the join's watermark, and the latest pair
+    at most one gap ahead of the slower input.
+    """
+    require_locations(pairs=pairs, store=store or console, checkpoint=checkpoint)
+    read = spark.readStream.schema("server_time timestamp, latency long").parquet(pairs)
+    waited = spark.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL {delay} + INTERVAL {max_gap} + INTERVAL {max_gap})").first()[0]
+    result = m.pair_latency_stats(read.withWatermark("server_time", f"{waited} microseconds"))
+    return start_upsert(result, "latency", store, checkpoint, trigger, console)
 
 
 def start_relay(
@@ -219,27 +288,31 @@ def start_copy(
     )
 
 
-def write_batch_once(df: DataFrame, folder: str, batch: str, fmt: str = "parquet") -> None:
-    """Write ``df`` under ``<folder>/batch=<batch>`` unless that batch was committed.
-
-    A committed batch has its ``_SUCCESS`` file; a retried micro-batch then
-    writes nothing, and nothing is deleted.
-    """
-    target = f"{folder.rstrip('/')}/batch={batch}"
-    if path_exists(df.sparkSession, target + "/_SUCCESS"):
-        return
-    writer = df.write.mode("append")
-    if fmt == "text":
-        writer.text(target)
-    else:
-        writer.parquet(target)
+def start_unrepeated(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    source_format: str = "parquet",
+    source_table: str | None = "access_records",
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    options: dict | None = None,
+    sink_format: str = "files",
+    topic: str | None = None,
+    sink_options: dict | None = None,
+) -> StreamingQuery:
+    """Publish each distinct access record once, whatever the source delivers again, also after a restart."""
+    require_locations(source=source, sink=sink, checkpoint=checkpoint)
+    access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger, options)
+    messages = encode_records(drop_repeated_deliveries(access), ACCESS_COLUMNS)
+    return write_topic(messages, sink, checkpoint, sink_format, topic, trigger or DEFAULT_TRIGGER, sink_options)
 
 
 def start_parser(
     spark: SparkSession,
     source: str,
     sink: str,
-    rejects: str,
     checkpoint: str,
     log: str = "access",
     dialect: str = "combined",
@@ -247,130 +320,67 @@ def start_parser(
     source_format: str = "parquet",
     source_table: str | None = "log_envelopes",
     trigger: dict | None = None,
+    options: dict | None = None,
+    sink_format: str = "files",
+    topic: str | None = None,
+    sink_options: dict | None = None,
 ) -> StreamingQuery:
-    """Parse one log from the envelope stream into a JSON topic, with a rejects folder.
-
-    Each micro-batch is parsed once (persisted), its records published to
-    ``sink`` and its rejected envelopes written to ``rejects``, both in
-    folders named by the batch id and written once, so a retry adds nothing.
-    """
-    return start_ingest(
-        spark, source,
-        sink if log == "access" else None,
-        sink if log == "client" else None,
-        rejects, checkpoint, dialect=dialect, tz=tz, source_format=source_format,
-        source_table=source_table, trigger=trigger, logs=(log,),
-    )
+    """Parse the lines of one log from the envelope stream and publish the records as JSON messages."""
+    require_locations(source=source, sink=sink, checkpoint=checkpoint)
+    envelopes = read_records(spark, source, ENVELOPE, source_format, source_table, options=options)
+    records = p.parse_access(envelopes, dialect) if log == "access" else p.parse_client(envelopes, dialect, tz)
+    return write_topic(encode_records(records), sink, checkpoint, sink_format, topic, trigger or DEFAULT_TRIGGER, sink_options)
 
 
-def start_ingest(
+def start_rejects(
     spark: SparkSession,
     source: str,
-    access_sink: str | None,
-    client_sink: str | None,
     rejects: str,
     checkpoint: str,
-    dialect: str = "positional",
+    dialect: str = "combined",
     tz: str = "UTC",
     source_format: str = "parquet",
     source_table: str | None = "log_envelopes",
     trigger: dict | None = None,
-    logs: tuple = ("access", "client"),
+    options: dict | None = None,
 ) -> StreamingQuery:
-    """One raw envelope stream routed by tag to both parsers, plus rejects."""
-    sinks = {"access": access_sink, "client": client_sink}
-    require_locations(source=source, rejects=rejects, checkpoint=checkpoint, **{f"{k}_sink": sinks[k] for k in logs})
-    if source_format == "json":
-        env = decode_records(read_topic(spark, source), ENVELOPE)
-    else:
-        env = read_records(spark, source, ENVELOPE, "parquet", source_table)
+    """Quarantine every envelope that the parsers of a dialect can't read in the folder ``rejects``."""
+    require_locations(source=source, rejects=rejects, checkpoint=checkpoint)
+    envelopes = read_records(spark, source, ENVELOPE, source_format, source_table, options=options)
+    rejected = p.parse_rejects(envelopes, dialect, tz)
+    return rejected.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start(rejects)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        token = writer_token(spark, checkpoint)
-        batch = batch.persist()
-        try:
-            name = f"{token}-{batch_id:012d}"
-            rejected = None
-            for log in logs:
-                records, bad = p.parse_with_rejects(batch, log, dialect, tz)
-                cols = ACCESS_COLUMNS if log == "access" else [f.name for f in CLIENT.fields]
-                write_batch_once(encode_records(records, cols), sinks[log], name, "text")
-                rejected = bad if rejected is None else rejected.unionByName(bad)
-            if set(logs) == {"access", "client"}:
-                untagged = p.parse_rejects(batch, dialect, tz).filter(F.col("tag").isNull())
-                rejected = rejected.unionByName(untagged)
-            write_batch_once(rejected, rejects, name, "parquet")
-        finally:
-            batch.unpersist()
-
-    return (
-        env.writeStream.option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .foreachBatch(write_batch)
-        .start()
-    )
 
+def start_ingest(
+    spark: SparkSession, source: str, access_sink: str, client_sink: str, rejects: str, checkpoint: str, dialect: str = "positional", **common
+) -> list[StreamingQuery]:
+    """One raw envelope stream routed by tag to both parsers, plus rejects.
 
-def start_late_rows_report(
-    spark: SparkSession,
-    source: str,
-    sink: str,
-    checkpoint: str,
-    source_table: str | None = "access_records",
-    delay_ms: int = 30_000,
-    size_ms: int = 15_000,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Count, per window, the requests a windowed stream drops as late.
-
-    Mirrors how a windowed aggregation filters late rows when micro-batches
-    follow each other: batch k filters with the watermark of batch k-1,
-    which is the largest event time of the batches before k-1 minus
-    ``delay_ms``; a row is dropped when its window ends at or before it. A
-    row behind the watermark whose window is still open is kept.
-    The running maximum is kept as a one-row table per batch under
-    ``<sink>/_watermark``; late counts go to ``<sink>/late/batch=<id>``.
+    Each output has a query and a checkpoint folder of its own, since Spark's file
+    sink commits a batch exactly once for one output only. ``common`` goes to all three.
     """
-    require_locations(source=source, sink=sink, checkpoint=checkpoint)
-    access = read_records(spark, source, ACCESS, "parquet", source_table, max_files_per_trigger)
-    access = access.filter(F.col("timestamp").isNotNull()).select("timestamp", "path")
-    root = sink.rstrip("/")
+    require_locations(source=source, access_sink=access_sink, client_sink=client_sink, rejects=rejects, checkpoint=checkpoint)
+    root = checkpoint.rstrip("/")
+    return [
+        start_parser(spark, source, access_sink, f"{root}/access", "access", dialect, **common),
+        start_parser(spark, source, client_sink, f"{root}/client", "client", dialect, **common),
+        start_rejects(spark, source, rejects, f"{root}/rejects", dialect, **common),
+    ]
 
-    def state_path(batch_id: int) -> str:
-        return f"{root}/_watermark/batch={batch_id:012d}"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        def running_max(k: int):
-            if k < 0:
-                return None
-            try:
-                return spark.read.parquet(state_path(k)).first()["max_ts"]
-            except Exception:
-                return None
-
-        prev = running_max(batch_id - 1)
-        filter_max = running_max(batch_id - 2)
-        batch = batch.persist()
-        try:
-            if filter_max is not None:
-                wm = filter_max - delay_ms
-                end = (F.floor(F.col("timestamp") / size_ms) + 1) * size_ms
-                late = batch.filter(end <= F.lit(wm)).groupBy(end.cast("bigint").alias("end_ms")).agg(
-                    F.count(F.lit(1)).alias("dropped")
-                )
-                write_batch_once(
-                    late.select(F.timestamp_millis("end_ms").alias("timestamp"), "dropped"), f"{root}/late", f"{batch_id:012d}"
-                )
-            cur = batch.agg(F.max("timestamp").alias("m")).first()["m"]
-            best = max(v for v in (prev, cur) if v is not None) if (prev is not None or cur is not None) else None
-            write_batch_once(spark.createDataFrame([(best,)], "max_ts bigint"), f"{root}/_watermark", f"{batch_id:012d}")
-        finally:
-            batch.unpersist()
+def run_system(spark: SparkSession, source: str, root: str, store: str, tree_nodes: DataFrame, source_table: str | None = "log_envelopes") -> None:
+    """Process all raw lines that are there: parse, publish, quarantine, and bring all three metrics into the store.
 
-    return (
-        access.writeStream.option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .foreachBatch(write_batch)
-        .start()
-    )
+    Topics, rejects and checkpoints lie in folders under ``root``. Run again, it
+    takes up what is new. Latency has no bound on the gap, so the join keeps its records.
+    """
+    root, once = root.rstrip("/"), {"availableNow": True}
+    for query in start_ingest(spark, source, f"{root}/access", f"{root}/client", f"{root}/rejects", f"{root}/checkpoints", "combined", source_table=source_table, trigger=once):
+        query.awaitTermination()
+    topic = {"source_format": "json", "trigger": once}
+    for query in (
+        start_popular_pages(spark, f"{root}/access", store, f"{root}/checkpoints/popular", **topic),
+        start_malicious_access(spark, f"{root}/access", store, f"{root}/checkpoints/malicious", tree_nodes, **topic),
+        start_latency(spark, f"{root}/access", f"{root}/client", store, f"{root}/checkpoints/latency", max_gap=None, **topic),
+    ):
+        query.awaitTermination()

@@ -71,3 +71,47 @@ def test_leaf_rules_laws(spark, sf001):
     hits = per_leaf.filter(F.col("all_ok") == 1)
     assert hits.groupBy("rid").count().filter(F.col("count") != 1).count() == 0
     assert hits.filter(~F.col("p").eqNullSafe(F.col("probability"))).count() == 0
+
+
+def chain(length):
+    """A tree that tests one status after the other, down to ``length`` tests in a row."""
+    nodes = [(0, None, 1, None, "true", None, 1, 1)]
+    for i in range(length):
+        parent = 2 * i
+        nodes += [(2 * i + 1, parent, 1, "httpCode", "lessOrEqual", float(i), i, 1), (2 * i + 2, parent, 2, None, "true", None, 1, 0)]
+    return nodes
+
+
+def test_a_chain_of_many_tests(spark):
+    nodes = spark.createDataFrame(chain(1200), TREE_NODE)
+    df = spark.createDataFrame([req(1, "GET", i % 1300, "a") for i in range(2_600)], ACCESS)
+    for r in score_tree(df, nodes).select("httpCode", "probability").collect():
+        assert r["probability"] == (1 / (r["httpCode"] + 1) if r["httpCode"] < 1200 else 0.0)
+
+
+def plain_walk(nodes, features):
+    """The probability by following the node table, child by child."""
+    at = nodes[0]
+    while True:
+        kids = sorted((n for n in nodes.values() if n["parent_id"] == at["node_id"]), key=lambda n: n["position"])
+        if not kids:
+            return at["count_1"] / (at["count_0"] + at["count_1"])
+        for kid in kids:
+            value = features.get(kid["field"])
+            if kid["operator"] == "lessOrEqual" and value is None:
+                return None
+            if kid["operator"] == "true" or value <= kid["threshold"]:
+                at = kid
+                break
+
+
+def test_scores_equal_a_plain_walk(spark, odd):
+    import numpy as np
+
+    table = read_table(spark, odd, "tree_nodes")
+    nodes = {r["node_id"]: r for r in table.collect()}
+    pack = lambda s: None if s is None else int.from_bytes(s.encode()[:3], "big")
+    rows = score_tree(read_table(spark, odd, "access_records"), table).select("timestamp", "method", "httpCode", "userAgent", "probability").distinct().limit(3_000).collect()
+    for r in rows:
+        features = {"timestamp": r["timestamp"], "method": pack(r["method"]), "httpCode": r["httpCode"], "userAgent": pack(r["userAgent"])}
+        assert r["probability"] == plain_walk(nodes, {k: None if v is None else float(np.float32(v)) for k, v in features.items()})
