@@ -66,10 +66,14 @@ def score_with_model(
     threshold: float = 0.5,
     prob_col: str = "probability",
     flag_col: str = "malicious_pred",
+    leaf_col: str | None = None,
 ) -> DataFrame:
-    """``df`` plus P(malicious) and the flag; a null feature gives nulls."""
+    """``df`` plus P(malicious) and the flag, and with ``leaf_col`` the number of the leaf; a null feature gives nulls."""
     inputs = [FEATURE_PREFIX + f for f in features]
     staged = with_model_inputs(df, features)
+    if leaf_col:
+        model = model.copy()
+        model.stages[-1].setLeafCol("_leaf")
     out = model.transform(staged)
     any_null = F.lit(False)
     for c in inputs:
@@ -79,6 +83,7 @@ def score_with_model(
         *df.columns,
         p.alias(prob_col),
         F.when(p.isNull(), F.lit(None).cast("int")).when(p > threshold, 1).otherwise(0).cast("int").alias(flag_col),
+        *([F.when(~any_null, F.col("_leaf")).cast("long").alias(leaf_col)] if leaf_col else []),
     )
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.times import utc_date
+from loglens.operators import audit
 from loglens.operators import metrics as m
 from loglens.operators import series as s
 from loglens.operators.tree import flag_malicious
 from loglens.schemas import STORE_COLUMNS
+from loglens.sources.dumps import read_result_dump
 from loglens.sources.store import latest_per_key, read_results, stamp_after_stored, upsert_results
 from loglens.sources.tables import read_table, scratch_dir
 
@@ -156,3 +158,44 @@ def backfill_malicious_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = m.malicious_counts(flag_malicious(access, read_table(spark, folder, "tree_nodes")))
     backfill(store, "malicious", counts)
     return read_results(spark, store, "malicious").select("date", "timestamp", "value", "flagged")
+
+
+def recomputed_results(access: DataFrame, client: DataFrame, tree_nodes: DataFrame) -> DataFrame:
+    """All three window metrics of a log history, as the store holds them."""
+    access = access.filter(F.col("timestamp").isNotNull())
+    popular = m.popular_pages(access).withColumn("metric", F.lit("popular"))
+    malicious = m.malicious_counts(flag_malicious(access, tree_nodes)).withColumn("metric", F.lit("malicious"))
+    latency = m.latency_stats(access, client).withColumn("metric", F.lit("latency"))
+    return popular.unionByName(malicious, True).unionByName(latency, True)
+
+
+def audit_result_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Which windows of the store are missing, stale or without any request behind them."""
+    history = recomputed_results(*[read_table(spark, folder, t) for t in ("access_records", "client_records", "tree_nodes")])
+    return audit.audit_results(read_result_store(spark, folder).filter(F.col("metric").isin("popular", "latency", "malicious")), history)
+
+
+def restore_results(lines: DataFrame, store: str) -> int:
+    """Write the malicious results of a text dump back into the store; returns how many changed it.
+
+    ``lines`` has ``line_id`` and ``text``. A dumped value replaces the stored one of
+    its timestamp; of lines with the same timestamp the last counts. Only values that
+    differ from the stored ones are written, so restoring a dump again writes nothing.
+    """
+    dumped = read_result_dump(lines, keep=["line_id"]).groupBy("timestamp").agg(F.max_by("value", "line_id").alias("value"))
+    dumped = dumped.select(F.timestamp_millis("timestamp").alias("timestamp"), "value")
+    stored = read_results(lines.sparkSession, store, "malicious").select("timestamp", F.col("value").alias("had"), F.lit(True).alias("known"))
+    changed = dumped.join(stored, "timestamp", "left").filter(F.col("known").isNull() | ~F.col("value").eqNullSafe(F.col("had")))
+    changed = changed.select("timestamp", "value").persist()
+    n = changed.count()
+    if n:
+        backfill(store, "malicious", changed)
+    changed.unpersist()
+    return n
+
+
+def restore_results_from_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The malicious results after the text dump was restored into the store."""
+    store = _seeded_store(spark, folder)
+    restore_results(read_table(spark, folder, "store_dump"), store)
+    return read_results(spark, store, "malicious").select(utc_date("timestamp").alias("date"), "timestamp", F.col("value").cast("int").alias("value"))

@@ -11,7 +11,6 @@ from loglens.operators import tree as tr
 from loglens.schemas import ACCESS_COLUMNS, LABELLED
 from loglens.sources.datasets import read_dataset, write_dataset
 from loglens.sources.dumps import classify_dump_lines, read_topic_dump
-from loglens.sources.store import read_results
 from loglens.sources.tables import read_table, scratch_dir
 from loglens.streaming import jobs
 
@@ -142,6 +141,55 @@ def train_malicious_tree(spark: SparkSession, folder: str) -> DataFrame:
     return run_train_malicious_tree(spark, folder.rstrip("/") + "/labelled_requests.parquet", model_path)
 
 
+def malicious_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled and live request with its probability, flag and leaf, from the tree as saved and loaded again."""
+    path = scratch_dir(spark, "tree-model")
+    run_train_malicious_tree(spark, folder.rstrip("/") + "/labelled_requests.parquet", path)
+    known = lab.split_train_test(read_table(spark, folder, "labelled_requests"), 0.1, SEED).withColumnRenamed("malicious", "label")
+    live = read_table(spark, folder, "access_records").withColumns({"split": F.lit("live"), "label": F.lit(None).cast("int")})
+    requests = known.unionByName(live).select(*ACCESS_COLUMNS, "split", "label")
+    scored = learn.score_with_model(requests, learn.load_model(path), flag_col="flag", leaf_col="leaf")
+    return scored.select(*requests.columns, "leaf", "probability", "flag")
+
+
+def run_retrain(spark: SparkSession, source: str, output: str, seed: int = SEED) -> DataFrame:
+    """Offline job: label the topic dump at ``source``, train both models on it and compare them on one hold-out set.
+
+    Under ``output`` it saves the labelled set (``labelled``, JSON records), lines that
+    aren't records (``quarantine``), the evaluated tree (``model``) and the report. Requests
+    without a time, method, status or agent are labelled and saved but not used.
+    """
+    output = (output or "").rstrip("/")
+    run_label_training_data(spark, source, output and f"{output}/labelled", output and f"{output}/quarantine", seed)
+    saved = read_dataset(spark, f"{output}/labelled", LABELLED)
+    usable = saved.dropna(subset=tr.TREE_FEATURES)
+    # The split is written once, so both models see the same rows whatever is recomputed.
+    lab.split_train_test(usable, 0.1, seed).write.parquet(f"{output}/split")
+    split = spark.read.parquet(f"{output}/split")
+    train, test = (split.filter(F.col("split") == side).drop("split") for side in ("train", "test"))
+    tree = learn.train_tree(train, seed=seed)
+    learn.save_model(tree, f"{output}/model")
+    predicted = {
+        "tree": learn.score_with_model(test, tree, flag_col="predicted"),
+        "naive_bayes": nb.predict_naive_bayes(test, nb.train_naive_bayes(train)),
+    }
+    records, used, trained = saved.count(), split.count(), train.count()
+    report = [
+        learn.accuracy_report(rows).select(
+            F.lit(name).alias("model"), *[F.lit(n).cast("long").alias(c) for c, n in (("records", records), ("unusable", records - used), ("train_rows", trained))],
+            F.col("rows").alias("test_rows"), F.coalesce("predicted_positive", F.lit(0)).cast("long").alias("predicted_positive"), "accuracy", "majority_accuracy",
+        )
+        for name, rows in predicted.items()
+    ]
+    report[0].unionByName(report[1]).coalesce(1).write.parquet(f"{output}/report")
+    return spark.read.parquet(f"{output}/report")
+
+
+def retrain_from_topic_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain both models from the console dump of the access topic and report their accuracy."""
+    return run_retrain(spark, folder.rstrip("/") + "/dump_lines.parquet", scratch_dir(spark, "retrained"))
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save and reload a fitted tree; count rows whose prediction changes."""
     labelled = read_table(spark, folder, "labelled_requests")
@@ -195,23 +243,6 @@ def naive_bayes_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return run_naive_bayes_holdout(spark, folder.rstrip("/") + "/labelled_requests.parquet")
 
 
-def stream_malicious_with_trained_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train a tree, save it, and run the malicious-access stream with the loaded model.
-
-    Returns the malicious result table the stream wrote (windows that the
-    watermark closed by the end of the input).
-    """
-    base = scratch_dir(spark, "trained-stream")
-    run_train_malicious_tree(spark, folder.rstrip("/") + "/labelled_requests.parquet", f"{base}/model")
-    q = jobs.start_malicious_access(
-        spark, folder, f"{base}/store", f"{base}/checkpoint", model_path=f"{base}/model",
-        trigger={"availableNow": True},
-    )
-    q.awaitTermination()
-    return read_results(spark, f"{base}/store", "malicious").select("date", "timestamp", "value", "flagged")
-
-
-
 # Model table of categorical naive Bayes, in DuckDB terms.
 TRAIN_NAIVE_BAYES_SQL = """
 WITH f AS (

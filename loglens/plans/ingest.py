@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import parse as p
-from loglens.schemas import LABELLED, RELAYED_ENVELOPE
+from loglens.operators import audit
+from loglens.schemas import ACCESS, LABELLED, RELAYED_ENVELOPE
 from loglens.sources.datasets import read_dataset, write_dataset
 from loglens.sources.dumps import read_result_dump, read_topic_dump
 from loglens.sources.tables import read_table, scratch_dir
@@ -86,6 +87,36 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return p.parse_rejects(read_table(spark, folder, "log_envelopes"))
 
 
+def parse_rejects_positional(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes the positional parsers cannot read, once per tag, from the folder that the stream writes them to."""
+    base = scratch_dir(spark, "rejects")
+    jobs.start_rejects(spark, folder, f"{base}/rejects", f"{base}/checkpoint", dialect="positional", trigger={"availableNow": True}).awaitTermination()
+    return spark.read.parquet(f"{base}/rejects")
+
+
+def drop_repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct access record once, from the topic that the stream publishes them to."""
+    base = scratch_dir(spark, "unrepeated")
+    jobs.start_unrepeated(spark, folder, f"{base}/topic", f"{base}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return decode_records(spark.read.text(f"{base}/topic"), ACCESS)
+
+
+def lost_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of the shop's own client that only one of the two logs knows."""
+    return audit.lost_log_lines(read_table(spark, folder, "access_records"), read_table(spark, folder, "client_records"))
+
+
+LOST_LOG_LINES_SQL = """
+SELECT "user", 'client' AS missing_in, count(*) AS rows, min("timestamp") AS first_seen FROM access_records
+WHERE "user" <> '-' AND "user" NOT IN (SELECT "user" FROM client_records WHERE "user" IS NOT NULL)
+GROUP BY "user" HAVING bool_or(userAgent = 'Java HTTP Client/v1.23.0')
+UNION ALL
+SELECT "user", 'access', count(*), min("timestamp") FROM client_records
+WHERE "user" <> '-' AND "user" NOT IN (SELECT "user" FROM access_records WHERE "user" IS NOT NULL)
+GROUP BY "user"
+"""
+
+
 def relay_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Relay the envelope table as a stream to a JSON topic and read the topic back."""
     base = scratch_dir(spark, "relay")
@@ -112,22 +143,19 @@ def publish_access_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_mixed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Route one envelope stream to both positional parsers; count what each output got.
+    """Route one envelope stream to both positional parsers and return what each output got.
 
-    Runs the streaming ingest into a scratch area and returns one row per
-    output (access, client, rejects) with its row count, so the three add
-    up to the routed envelopes.
+    ``output`` is access, client or rejects, and ``record`` the message as published,
+    or the rejected envelope with its reason as JSON.
     """
     base = scratch_dir(spark, "ingest")
-    q = jobs.start_ingest(
-        spark, folder, f"{base}/access", f"{base}/client", f"{base}/rejects", f"{base}/checkpoint",
-        source_table="log_envelopes", dialect="positional", trigger={"availableNow": True},
-    )
-    q.awaitTermination()
-    access = spark.read.text(f"{base}/access").select(F.lit("access").alias("output"))
-    client = spark.read.text(f"{base}/client").select(F.lit("client").alias("output"))
-    rejects = spark.read.parquet(f"{base}/rejects").select(F.concat(F.lit("rejects:"), F.coalesce("tag", F.lit("untagged"))).alias("output"))
-    return access.unionByName(client).unionByName(rejects).groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+    for query in jobs.start_ingest(
+        spark, folder, f"{base}/access", f"{base}/client", f"{base}/rejects", f"{base}/checkpoint", trigger={"availableNow": True}
+    ):
+        query.awaitTermination()
+    access, client = (spark.read.text(f"{base}/{log}").select(F.lit(log).alias("output"), F.col("value").alias("record")) for log in ("access", "client"))
+    rejects = spark.read.parquet(f"{base}/rejects").select(F.lit("rejects").alias("output"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+    return access.unionByName(client).unionByName(rejects)
 
 
 def read_topic_dump_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,12 +61,13 @@ def read_topic_dump(lines: DataFrame, text_col: str = "text", keep: list[str] |
     return out.select(*cols, *(keep or []))
 
 
-def read_result_dump(lines: DataFrame, text_col: str = "text") -> DataFrame:
+def read_result_dump(lines: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Rows (date, epoch-ms timestamp, value) from a pipe-separated table dump.
 
     A line is a data row when it has exactly three '|'-separated cells that,
     trimmed of blanks, read as a date, a microsecond time with offset and an
     integer; headers, rules, paging markers and footers are skipped by shape.
+    Columns named in ``keep`` are carried along.
     """
     cells = F.split(F.col(text_col), r"\|", -1)
     c0, c1, c2 = (F.trim(F.get(cells, i)) for i in range(3))
@@ -78,6 +79,7 @@ def read_result_dump(lines: DataFrame, text_col: str = "text") -> DataFrame:
             dump_time(c1),
         ).alias("timestamp"),
         F.when(c2.rlike(r"^[+-]?[0-9]+$"), c2.try_cast("int")).alias("value"),
+        *(keep or []),
     )
     return out.filter(
         (F.col("_n") == 3)
