@@ -24,7 +24,7 @@ from loglens.operators import parse as p
 from loglens.operators.deliveries import drop_repeated_deliveries
 from loglens.operators.learn import load_model, score_with_model
 from loglens.operators.tree import flag_from_probability, score_tree
-from loglens.schemas import ACCESS, ACCESS_COLUMNS, CLIENT, ENVELOPE
+from loglens.schemas import ACCESS, ACCESS_COLUMNS, CLIENT, CLIENT_COLUMNS, ENVELOPE
 from loglens.sources.store import stamp_versions, upsert_results
 from loglens.sources.tables import read_table_stream
 from loglens.sources.topics import decode_records, encode_records, read_topic, write_topic
@@ -305,7 +305,7 @@ def start_unrepeated(
     """Publish each distinct access record once, whatever the source delivers again, also after a restart."""
     require_locations(source=source, sink=sink, checkpoint=checkpoint)
     access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger, options)
-    messages = encode_records(drop_repeated_deliveries(access), ACCESS_COLUMNS)
+    messages = encode_records(drop_repeated_deliveries(access.select(*ACCESS_COLUMNS)))
     return write_topic(messages, sink, checkpoint, sink_format, topic, trigger or DEFAULT_TRIGGER, sink_options)
 
 
@@ -329,7 +329,7 @@ def start_parser(
     require_locations(source=source, sink=sink, checkpoint=checkpoint)
     envelopes = read_records(spark, source, ENVELOPE, source_format, source_table, options=options)
     records = p.parse_access(envelopes, dialect) if log == "access" else p.parse_client(envelopes, dialect, tz)
-    return write_topic(encode_records(records), sink, checkpoint, sink_format, topic, trigger or DEFAULT_TRIGGER, sink_options)
+    return write_topic(encode_records(records, ACCESS_COLUMNS if log == "access" else CLIENT_COLUMNS), sink, checkpoint, sink_format, topic, trigger or DEFAULT_TRIGGER, sink_options)
 
 
 def start_rejects(

@@ -1,5 +1,7 @@
 """Labels, split, naive Bayes and the learned tree."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from loglens.operators import labels as lab
@@ -73,3 +75,33 @@ def test_trained_tree_beats_majority_and_round_trips(spark, sf001, tmp_dir):
     a = learn.score_with_model(labelled, model, prob_col="p1", flag_col="f1")
     b = learn.score_with_model(a, back, prob_col="p2", flag_col="f2")
     assert b.filter(~F.col("p1").eqNullSafe(F.col("p2"))).count() == 0
+
+
+def test_leaves_hold_the_share_of_their_training_rows(spark, sf001):
+    rows = detection.malicious_model_scoring(spark, sf001).toPandas()
+    assert (rows["label"].isna() == (rows["split"] == "live")).all()
+    incomplete = rows[["timestamp", "method", "httpCode", "userAgent"]].isna().any(axis=1)
+    for c in ("leaf", "probability", "flag"):
+        assert (rows[c].isna() == incomplete).all()
+    scored = rows[~incomplete]
+    assert (scored["flag"] == (scored["probability"] > 0.5)).all()
+    share = scored[scored["split"] == "train"].groupby("leaf")["label"].mean()
+    assert len(share) >= 2
+    assert (scored["probability"] - scored["leaf"].map(share)).abs().max() < 1e-12
+    assert (scored.groupby(["timestamp", "method", "httpCode", "userAgent"])["leaf"].nunique() == 1).all()
+
+
+def test_retraining_compares_both_models_on_one_set(spark, tmp_dir):
+    # Made-up dump: requests that fail are malicious whatever the draw, all others never are.
+    record = lambda i, **more: json.dumps({"ip": "10.0.0.1", "user": f"u{i}", "timestamp": i, "method": "delete" if i % 5 == 0 else "GET", "path": "/", "httpVersion": "1.1",
+                                           "httpCode": 404 if i % 5 == 0 else 200, "bytes": 1, "referer": "", "userAgent": "bot" if i % 5 == 0 else "Java HTTP Client/v1.23.0", **more})
+    lines = [record(i) for i in range(2_000)] + [record(5, method=None), record(6, userAgent=7), "% end", "", "no record", record(7) + " and more", record(8) + record(9)]
+    spark.createDataFrame(list(enumerate(lines)), "line_id long, text string").write.parquet(tmp_dir + "/dump")
+    report = {r["model"]: r for r in detection.run_retrain(spark, tmp_dir + "/dump", tmp_dir + "/out").collect()}
+    assert set(report) == {"tree", "naive_bayes"}
+    for r in report.values():
+        assert (r["records"], r["unusable"], r["train_rows"] + r["test_rows"]) == (2_002, 2, 2_000)
+        assert r["accuracy"] > 0.9 and r["accuracy"] >= r["majority_accuracy"]
+    assert sorted(r["text"] for r in spark.read.parquet(tmp_dir + "/out/quarantine").collect()) == sorted(lines[-3:])
+    assert spark.read.json(tmp_dir + "/out/labelled").count() == 2_002
+    assert learn.leaf_count(learn.load_model(tmp_dir + "/out/model")) >= 2

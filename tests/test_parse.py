@@ -1,10 +1,15 @@
 """Parsers: sample lines, bad lines, round trips and reject accounting."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import parse_access, parse_client, parse_rejects, route_by_tag
-from loglens.schemas import ENVELOPE
+from loglens.schemas import ACCESS, ENVELOPE
+from loglens.sources.dumps import classify_dump_lines, read_topic_dump
+from loglens.sources.logs import read_logs
 from loglens.sources.tables import read_table
+from loglens.sources.topics import decode_records
 
 ACCESS_LINE = '10.0.0.8 - u1 [7/Jun/2020:14:44:49.293 +0000] "PUT /catalog/12 HTTP/1.1" 400 4678 "" "Curl/7.68"'
 CLIENT_LINE = "07.06.2020 14:44:49.296 com.example.client main INFO: user=u1 resource=/catalog/12"
@@ -104,3 +109,41 @@ def test_line_holding_a_nul_character_still_parses(spark):
     env = envelopes(spark, [("access", ACCESS_LINE.replace("Curl/7.68", "Curl\u00007.68"))])
     rows = parse_access(env).collect()
     assert len(rows) == 1 and rows[0].userAgent == "Curl\u00007.68" and rows[0].httpCode == 400
+
+
+def test_messages_keep_their_types(spark):
+    whole = {"ip": "1", "user": "u", "timestamp": 5, "method": "GET", "path": '"ip":5', "httpVersion": "1.1", "httpCode": 200, "bytes": 1, "referer": "", "userAgent": "ü"}
+    changed = [{}, {"ip": 5}, {"ip": True, "user": ["x"], "path": {"a": "b"}}, {"timestamp": "5"}, {"httpCode": "200"}, {"ip": None, "more": 1}]
+    messages = [json.dumps({**whole, **c}, ensure_ascii=i % 2 == 0) for i, c in enumerate(changed)]
+    kept = lambda k, v: v if v is None or type(v) is type(whole[k]) else None
+    expected = [tuple(kept(k, {**whole, **c}[k]) for k in whole) for c in changed] + [(None,) * 10]
+    assert [tuple(r) for r in decode_records(spark.createDataFrame([(x,) for x in [*messages, "no message"]], "value string").coalesce(1), ACCESS).collect()] == expected
+
+
+def test_only_whole_objects_are_records(spark):
+    good = ['{"ip":"a"}', ' {"ip":"a"} ', '{"ip":"a","x":[{}]}', "{}"]
+    bad = ['{"ip":"a"} junk', '{"ip":"a"}{"ip":"b"}', '{"ip":"a"},{"ip":"b"}', '{"ip":"a"}] junk [{}', '{"ip":"a"},"end":0} junk {', "[{}]", '"a"', '{"ip":', "5"]
+    lines = spark.createDataFrame([(x,) for x in [*good, *bad, "% {}", "  "]], "text string").coalesce(1)
+    assert [r["kind"] for r in classify_dump_lines(lines).collect()] == ["record"] * len(good) + ["malformed"] * len(bad) + ["status", "blank"]
+
+
+def test_status_of_a_dumped_record_may_be_digits(spark):
+    rows = ['{"httpCode":200}', '{"httpCode":"404"}', '{"httpCode":"4x"}', '{"httpCode":2.5}', '{"ip":7,"httpCode":"1"}']
+    found = read_topic_dump(spark.createDataFrame([(x,) for x in rows], "text string").coalesce(1)).select("ip", "httpCode").collect()
+    assert [tuple(r) for r in found] == [(None, 200), (None, 404), (None, None), (None, None), (None, 1)]
+
+
+def test_accepted_and_rejected_lines_add_up(spark, sf001, odd):
+    for folder in (sf001, odd):
+        envelopes = read_table(spark, folder, "log_envelopes")
+        for dialect in ("combined", "positional"):
+            rejected = {r["tag"]: r["count"] for r in parse_rejects(envelopes, dialect).groupBy("tag").count().collect()}
+            for tag, parse in (("access", parse_access), ("client", parse_client)):
+                assert parse(envelopes, dialect).count() + rejected.get(tag, 0) == route_by_tag(envelopes, tag).count()
+
+
+def test_log_files_name_their_full_path(spark, tmp_dir):
+    path = tmp_dir + "/my log+1 %41.txt"
+    with open(path, "w", newline="") as f:
+        f.write("one\r\n\ntwo")
+    assert [tuple(r) for r in read_logs(spark, tmp_dir, "access").collect()] == [(x, ["access"], path) for x in ("one", "", "two")]
