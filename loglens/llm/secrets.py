@@ -81,10 +81,10 @@ def train(samples: DataFrame) -> list[float]:
 def ratio(value: Column, model: list[float]) -> Column:
     """Mean log-likelihood ratio for each pair of neighbouring characters of ``value``."""
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
-    code = lambda at: F.ascii(F.substr(value, at)) - FIRST
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.char_length(value) - 1), F.lit(0.0), lambda s, i: s + F.get(table, code(i) * WIDTH + code(i + 1))
-    )
+    # One pass that remembers the last character, so long words take time in proportion to their length.
+    step = lambda seen, x: F.struct((seen["sum"] + F.coalesce(F.get(table, seen["last"] * WIDTH + F.ascii(x) - FIRST), F.lit(0.0))).alias("sum"), (F.ascii(x) - FIRST).alias("last"))
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("last"))
+    total = F.aggregate(F.split(value, ""), start, step, lambda seen: seen["sum"])
     return total / (F.char_length(value) - 1)
 
 
