@@ -71,6 +71,23 @@ def malicious_counts(
     return agg.select(date.alias("date"), ts.alias("timestamp"), "value", "flagged")
 
 
+def malicious_incidents(flagged: DataFrame, gap: str = "5 minutes", delay: str | None = DELAY) -> DataFrame:
+    """When each address was behind malicious requests: runs of rows flagged 1 whose neighbours lie at most ``gap`` apart.
+
+    Returns ``ip``, ``first_seen``, ``last_seen``, ``requests`` and the run's ``sections`` in order.
+    Rows without an address or time are left out. On a stream an incident appears
+    once it has ended, that is when the watermark has left it by more than the gap.
+    """
+    rows = with_event_time(flagged.filter("ip IS NOT NULL AND timestamp IS NOT NULL").select("ip", "timestamp", "path", "malicious"), delay=delay)
+    rows = with_section(rows.filter("malicious = 1"))
+    # Times have whole milliseconds, so half a millisecond more takes in neighbours exactly ``gap`` apart and no others.
+    session = F.session_window("event_time", f"{gap} 500 microseconds")
+    runs = rows.groupBy(session.alias("session"), "ip").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("requests"), F.array_sort(F.collect_set("section")).alias("sections")
+    )
+    return runs.select("ip", F.timestamp_millis("first").alias("first_seen"), F.timestamp_millis("last").alias("last_seen"), "requests", "sections")
+
+
 def request_latency(access: DataFrame, client: DataFrame) -> DataFrame:
     """Every (access, client) pair of the same request id with its latency.
 

@@ -50,3 +50,14 @@ def collect_series(points: DataFrame, keys: list[str] = ["series"]) -> DataFrame
     return points.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(F.col("x"), F.col("y")))).alias("points")
     )
+
+
+def thin_series(points: DataFrame, keys: list[str] = ["series"], slice_seconds: int = 3600) -> DataFrame:
+    """The smallest and the largest point of each series and time slice, the earliest of equal ones; null values go.
+
+    Slices are aligned to the epoch. A chart of the thinned series keeps every peak and dip.
+    """
+    low, high = F.min(F.struct("y", "x")), F.max(F.struct("y", (-F.col("x")).alias("x")))
+    ends = points.filter("y IS NOT NULL").groupBy(*keys, F.floor(F.col("x") / slice_seconds).alias("_slice")).agg(low.alias("low"), high.alias("high"))
+    highest = F.struct(F.col("high.y").alias("y"), (-F.col("high.x")).alias("x"))
+    return ends.select(*keys, F.explode(F.array_distinct(F.array("low", highest))).alias("p")).select(*keys, "p.x", "p.y")

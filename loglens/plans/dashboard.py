@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.times import utc_date
+from loglens.functions.times import epoch_seconds, utc_date
 from loglens.operators import audit
 from loglens.operators import metrics as m
 from loglens.operators import series as s
@@ -199,3 +199,17 @@ def restore_results_from_dump(spark: SparkSession, folder: str) -> DataFrame:
     store = _seeded_store(spark, folder)
     restore_results(read_table(spark, folder, "store_dump"), store)
     return read_results(spark, store, "malicious").select(utc_date("timestamp").alias("date"), "timestamp", F.col("value").cast("int").alias("value"))
+
+
+def dashboard_long_range(spark: SparkSession, folder: str, start_ms: int | None = None, end_ms: int | None = None, slice_seconds: int = 3600) -> DataFrame:
+    """All series of the store over a long range (all of it by default), thinned to the extremes of each hour."""
+    start, end = (-(1 << 52) if start_ms is None else start_ms), ((1 << 52) if end_ms is None else end_ms)
+    state = _writes_in_range(spark, folder, start, end)
+    # One scan of the store: each result becomes its route's points.
+    value = lambda name, y: F.struct(name.alias("series"), y.cast("double").alias("y"))
+    latency = F.array(*[value(F.lit(c), F.col(c)) for c in ("min", "max", "avg")])
+    count = F.array(value(F.when(F.col("metric") == "popular", F.col("path")).otherwise("malicious"), F.col("value")))
+    points = state.filter(F.col("metric").isin("malicious", "popular", "latency")).select(
+        F.col("metric").alias("route"), epoch_seconds("timestamp").alias("x"), F.explode(F.when(F.col("metric") == "latency", latency).otherwise(count)).alias("p")
+    )
+    return s.thin_series(points.select("route", "p.series", "x", "p.y"), ["route", "series"], slice_seconds).select("route", "series", "x", "y")

@@ -132,7 +132,9 @@ def run_train_malicious_tree(
         "majority_accuracy",
         F.lit(learn.leaf_count(model)).cast("bigint").alias("leaves"),
     )
-    return result
+    report = spark.createDataFrame(result.collect(), result.schema)  # one row
+    split.unpersist()
+    return report
 
 
 def train_malicious_tree(spark: SparkSession, folder: str) -> DataFrame:

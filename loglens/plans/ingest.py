@@ -106,6 +106,14 @@ def lost_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit.lost_log_lines(read_table(spark, folder, "access_records"), read_table(spark, folder, "client_records"))
 
 
+def disorder_allowance_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many access lines each disorder allowance of a live job would lose, given when the lines arrived."""
+    parsed = p.with_parse(p.route_by_tag(read_table(spark, folder, "log_envelopes")), "access")
+    arrived = F.unix_millis(F.try_to_timestamp(F.col("ingest_time")))
+    accepted = F.when(F.col("reject_reason").isNull(), F.col("_f_timestamp"))
+    return audit.allowance_losses(parsed.select(accepted.alias("timestamp"), arrived.alias("arrived")))
+
+
 LOST_LOG_LINES_SQL = """
 SELECT "user", 'client' AS missing_in, count(*) AS rows, min("timestamp") AS first_seen FROM access_records
 WHERE "user" <> '-' AND "user" NOT IN (SELECT "user" FROM client_records WHERE "user" IS NOT NULL)

@@ -23,7 +23,7 @@ from loglens.operators import metrics as m
 from loglens.operators import parse as p
 from loglens.operators.deliveries import drop_repeated_deliveries
 from loglens.operators.learn import load_model, score_with_model
-from loglens.operators.tree import flag_from_probability, score_tree
+from loglens.operators.tree import flag_from_probability, flag_malicious, score_tree
 from loglens.schemas import ACCESS, ACCESS_COLUMNS, CLIENT, CLIENT_COLUMNS, ENVELOPE
 from loglens.sources.store import stamp_versions, upsert_results
 from loglens.sources.tables import read_table_stream
@@ -153,6 +153,27 @@ def start_malicious_access(
     return start_upsert(m.malicious_counts(flagged, delay=delay), "malicious", store, checkpoint, trigger, console)
 
 
+def start_incidents(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    tree_nodes: DataFrame,
+    gap: str = "5 minutes",
+    source_format: str = "parquet",
+    source_table: str | None = "access_records",
+    trigger: dict | None = None,
+    delay: str = m.DELAY,
+    max_files_per_trigger: int | None = None,
+    options: dict | None = None,
+) -> StreamingQuery:
+    """Write each address's runs of malicious requests to the folder ``sink`` once they have ended."""
+    require_locations(source=source, sink=sink, checkpoint=checkpoint)
+    access = read_records(spark, source, ACCESS, source_format, source_table, max_files_per_trigger, options)
+    incidents = m.malicious_incidents(flag_malicious(access, tree_nodes), gap, delay)
+    return incidents.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start(sink)
+
+
 def start_latency(
     spark: SparkSession,
     access_source: str,
