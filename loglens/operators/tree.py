@@ -95,9 +95,15 @@ def flatten_tree(rows: list, fields: list[str]) -> tuple[dict[str, list], int, i
             start = place
         else:
             out["yes"][test] = place
-    longest = [0] * (len(out["field"]) + 1)
+    # A test that always holds costs no step: what leads to it leads on to where it does.
+    longest, onward = [0] * (len(out["field"]) + 1), list(range(len(out["field"])))
+    follow = lambda place: onward[place] if place >= 0 else place
     for i in reversed(range(len(out["field"]))):
+        out["yes"][i], out["no"][i] = follow(out["yes"][i]), follow(out["no"][i])
+        if out["field"][i] == len(fields):
+            onward[i] = out["yes"][i]
         longest[i] = 1 + max(longest[max(out[way][i], -1)] for way in ("yes", "no"))
+    start = follow(start)
     return out, start, longest[max(start, -1)]
 
 
