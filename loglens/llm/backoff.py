@@ -9,6 +9,9 @@ fits no task: each block of documents asks for the counts of the states and arcs
 that its own texts pass, and builds those.
 """
 
+import functools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,66 +41,97 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ``keys`` and each key's place among them, like ``numpy.unique`` in a third of its time.
+
+    Keys are sorted along with their position, which takes the place of their lowest bits.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any() or len(keys) >> 32:
+        # Some keys differ in their lowest bits alone.
+        order = np.argsort(keys)
+        ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 class Block:
-    """Runs of up to ``order`` tokens in a block of documents.
+    """Runs of tokens in a block of documents.
 
-    ``keys`` are the distinct runs, ``weights`` their counts in training texts.
-    For runs of k tokens, ``ends[k - 1]`` holds where they end and ``runs[k - 1]``
-    their place in ``keys``; ``states[k - 1]`` is the place of the run without its last token.
+    For runs of k tokens, ``ends[k]`` holds where they end, ``keys[k]`` the
+    distinct ones, ``runs[k]`` each one's place there, and ``weights[k]`` how often
+    training texts have them. ``states[k]`` is the place in ``keys[k - 1]`` of the run without its last token.
     """
 
-    def __init__(self, rows: pa.Table, order: int):
-        read, self.offsets = tokens(rows["text"])
+    def __init__(self, packed: pa.Scalar, lengths: range):
+        self.rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
+        read, self.offsets = tokens(self.rows["text"])
         depth = np.arange(len(read)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
-        training = np.repeat(~rows["held_out"].to_numpy(), np.diff(self.offsets))
-        self.ends, found, run = [np.arange(len(read))], [read], read
-        for k in range(1, order):
-            run = np.concatenate((run[:1], mix(run[:-1] * _PAIR + read[1:])))
-            self.ends.append(np.flatnonzero(depth >= k))
-            found.append(run[self.ends[k]])
-        self.keys, place = np.unique(np.concatenate(found), return_inverse=True)
-        self.weights = np.bincount(place, weights=training[np.concatenate(self.ends)], minlength=len(self.keys)).astype(np.uint64)
-        self.runs = np.split(place, np.cumsum([len(x) for x in found])[:-1])
-        self.states = [None]
-        at = np.zeros(len(read), np.int64)
-        for k in range(1, order):
-            at[self.ends[k - 1]] = self.runs[k - 1]
-            self.states.append(at[self.ends[k] - 1])
+        training = np.repeat(~self.rows["held_out"].to_numpy(), np.diff(self.offsets))
+        self.ends, self.keys, self.runs, self.weights, self.states = {}, {}, {}, {}, {}
+        run = read
+        for k in range(1, lengths.stop):
+            if k > 1:
+                run = np.concatenate((run[:1], mix(run[:-1] * _PAIR + read[1:])))
+            if k in lengths:
+                ends = self.ends[k] = np.flatnonzero(depth >= k - 1)
+                self.keys[k], self.runs[k] = distinct(run[ends])
+                self.weights[k] = np.bincount(self.runs[k], weights=training[ends], minlength=len(self.keys[k])).astype(np.uint64)
+            if k - 1 in self.runs:
+                at = np.zeros(len(read), np.int64)
+                at[self.ends[k - 1]] = self.runs[k - 1]
+                self.states[k] = at[self.ends[k] - 1]
         self.words = np.flatnonzero(depth > 0)
 
-    def among(self, *places: np.ndarray) -> np.ndarray:
-        """Distinct ``places`` in ``keys``, in order."""
-        found = np.zeros(len(self.keys), bool)
-        for x in places:
-            found[x] = True
-        return np.flatnonzero(found)
-
-    def asked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys of the second question in order: sums over the corpus, then states. Also that order, and the states' places."""
-        states = self.among(*self.states[1:])
-        sums = mix(np.arange(2 * len(self.runs), dtype=np.uint64) + _PAIR)
-        keys = np.concatenate((sums, self.keys[states]))
-        order = np.argsort(keys)
-        return keys[order], order, states
 
-    def arcs(self, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each run that is marked as this block's counts once: arcs of every state, and sums over the corpus.
+class Counted:
+    """A block of documents with the corpus's totals of its runs, by their length."""
+
+    def __init__(self, block: pa.Table, answer: pa.Table, order: int):
+        self.block = Block(block["rows"][0], range(1, order + 1))
+        asked = answer["asked"].combine_chunks()
+        self.answers = [counts.answers(answer.filter(pc.equal(asked, k))) for k in range(order + 1)]
+        self.totals = {k: counts.total(self.answers[k]) for k in self.block.keys}
+        self.own_arcs, self.sums = {}, []
+        for k, runs in self.block.runs.items():
+            # Only one block counts a run as a new one.
+            mine = counts.is_first(self.answers[k])
+            if k == 1:
+                # No text's start is read as a word.
+                mine &= self.block.keys[1] != START
+                self.sums += [self.totals[1][mine].sum(), mine.sum()]
+            else:
+                state = np.zeros(len(mine), np.int64)
+                state[runs] = self.block.states[k]
+                self.own_arcs[k - 1] = np.bincount(state[mine], minlength=len(self.block.keys[k - 1]))
+                self.sums += [(self.totals[k][mine] == n).sum() for n in (1, 2)]
+        # A state that no other block has keeps its arcs here.
+        self.shared = {k: np.flatnonzero(counts.is_shared(self.answers[k])) for k in self.own_arcs}
+        keys = np.concatenate((mix(np.arange(2 * order, dtype=np.uint64) + _PAIR), *(self.block.keys[k][at] for k, at in self.shared.items())))
+        self.order = np.argsort(keys)
+        self.asked = keys[self.order]
+
+    def asked_counts(self) -> np.ndarray:
+        """This block's part of the ``asked`` counts: sums over the corpus, then arcs of shared states.
 
         The sums are training tokens and distinct ones, then for each longer run length the runs seen once and twice.
         """
-        keys, order, states = self.asked()
-        total, marked = answer >> np.uint64(1), (answer & np.uint64(1)).astype(bool)
-        own = lambda places: (lambda x: x[marked[x]])(self.among(places))
-        words = own(self.runs[0][self.words])
-        sums = [total[words].sum(), len(words)]
-        arcs = np.zeros(len(self.keys), np.int64)
-        state_of = np.zeros(len(self.keys), np.int64)
-        for runs, before in zip(self.runs[1:], self.states[1:]):
-            state_of[runs] = before
-            mine = own(runs)
-            arcs += np.bincount(state_of[mine], minlength=len(arcs))
-            sums += [(total[mine] == 1).sum(), (total[mine] == 2).sum()]
-        return keys, np.concatenate((np.array(sums, np.uint64), arcs[states].astype(np.uint64)))[order]
+        return np.concatenate((np.array(self.sums, np.uint64), *(self.own_arcs[k][at].astype(np.uint64) for k, at in self.shared.items())))[self.order]
+
+    def arcs(self) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Sums over the corpus, and the number of arcs of each state by its length."""
+        known = np.empty(len(self.order))
+        known[self.order] = self.answers[0]
+        sums, *parts = np.split(known, np.cumsum([len(self.sums), *map(len, self.shared.values())])[:-1])
+        arcs = {k: own.astype(np.float64) for k, own in self.own_arcs.items()}
+        for (k, at), part in zip(self.shared.items(), parts):
+            arcs[k][at] = part
+        return sums, arcs
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
@@ -112,44 +146,50 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     are learnt and scored each, other columns aren't read, an empty table gives
     no rows.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = counts.text_bytes(rows)
-    n_shards = counts.shards(size * order)
-    blocked = counts.in_blocks(rows, size)
-    runs = materialise(counts.totals(blocked, lambda block: (lambda b: (b.keys, b.weights))(Block(block, order)), n_shards, mark=True), "run-counts")
+    blocks = materialise(counts.packed_blocks(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "text-blocks")
+    n_shards = counts.shards(blocks.agg(F.sum("size")).first()[0] or 0)
+
+    def runs_of(k: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, packed in zip(batch["block"], batch["rows"]):
+                    b = Block(packed, range(k, k + 1))
+                    yield from counts.questions(block.as_py(), b.keys[k], b.weights[k], n_shards).to_batches()
+
+        return counts.answer(blocks.mapInArrow(ask, counts.ASKED), mark=True).withColumn("asked", F.lit(k))
+
+    # Each length is a job of its own, whose shuffled keys are gone before the next one starts.
+    runs = functools.reduce(DataFrame.unionByName, [materialise(runs_of(k), "run-counts", free_shuffles=True) for k in range(1, order + 1)])
 
-    def ask(block: pa.Table, answer: pa.Table) -> pa.Table:
-        return counts.questions(block["block"][0].as_py(), *Block(block, order).arcs(counts.answers(answer)), n_shards)
+    def ask_arcs(block: pa.Table, answer: pa.Table) -> pa.Table:
+        counted = Counted(block, answer, order)
+        return counts.questions(block["block"][0].as_py(), counted.asked, counted.asked_counts(), n_shards)
 
-    arcs = counts.answer(blocked.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(ask, counts.ASKED))
-    answered = runs.withColumn("of_arcs", F.lit(False)).unionByName(arcs.withColumn("of_arcs", F.lit(True)))
+    arcs = counts.answer(blocks.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(ask_arcs, counts.ASKED)).withColumn("asked", F.lit(0))
+    answered = runs.unionByName(materialise(arcs, "arc-counts", free_shuffles=True))
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
-        b, of_arcs = Block(block, order), answer["of_arcs"].combine_chunks()
-        seen = (counts.answers(answer.filter(pc.invert(of_arcs))) >> np.uint64(1)).astype(np.float64)
-        _, place, states = b.asked()
-        second = np.empty(len(place))
-        second[place] = counts.answers(answer.filter(of_arcs))
-        n_arcs = np.zeros(len(seen))
-        n_arcs[states] = second[2 * order :]
-        total, distinct = second[:2]
-        root = (seen[b.runs[0]] + 1) / (total + distinct + 1)
+        counted = Counted(block, answer, order)
+        b, totals = counted.block, counted.totals
+        (total, words, *seldom), arcs = counted.arcs()
+        seen = totals[1][b.runs[1]].astype(np.float64)
+        root = (seen + 1) / (total + words + 1)
         steps = root.copy()
-        for k in range(1, order):
-            once, twice = second[2 * k : 2 * k + 2]
+        for k in range(2, order + 1):
+            once, twice = seldom[2 * k - 4 : 2 * k - 2]
             # One more run seen once and half a one seen twice keep the discount between 0 and 1.
             discount = (once + 1) / (once + 2 * twice + 2)
-            visits = seen[b.states[k]]
+            visits = totals[k - 1][b.states[k]].astype(np.float64)
             # A state never visited in training doesn't exist: the shorter one reads the word.
             at = visits > 0
-            ends, visits = b.ends[k][at], visits[at]
-            steps[ends] = (np.maximum(seen[b.runs[k][at]] - discount, 0) + discount * n_arcs[b.states[k][at]] * steps[ends]) / visits
+            ends, state = b.ends[k][at], b.states[k][at]
+            steps[ends] = (np.maximum(totals[k][b.runs[k][at]] - discount, 0) + discount * arcs[k - 1][state] * steps[ends]) / visits[at]
         offsets = b.offsets - np.arange(len(b.offsets))
         add = lambda x: per_document(x[b.words], offsets)
-        out = [np.diff(offsets), add(seen[b.runs[0]] > 0), np.full(len(block), int(total)), add(np.log10(root)), add(np.log10(steps))]
-        return pa.table([block["doc_id"], block["held_out"], *map(pa.array, out)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        out = [np.diff(offsets), add(seen > 0), np.full(len(b.rows), int(total)), add(np.log10(root)), add(np.log10(steps))]
+        return pa.table([b.rows["doc_id"], b.rows["held_out"], *map(pa.array, out)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocked.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

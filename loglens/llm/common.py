@@ -13,16 +13,26 @@ from loglens.sources.tables import scratch_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialise(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     This cuts the lineage with files that survive lost executors, computes the
     rows once for several readers, and gives Catalyst the true size: it then
     broadcasts the table only if it is small, and otherwise plans a sort-merge
-    join whose hot partitions adaptive execution can split.
+    join whose hot partitions adaptive execution can split. With
+    ``free_shuffles``, executors delete what they shuffled for it as soon as it is written.
     """
+    conf = df.sparkSession.conf
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, free_shuffles or before == "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,9 +12,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.common import by_bytes
+
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 
@@ -46,6 +50,38 @@ def in_blocks(docs: DataFrame, size: int, column: str = "text") -> DataFrame:
     return docs.withColumn("block", F.pmod(key, F.lit(math.ceil(size / BLOCK_BYTES) or 1)))
 
 
+def packed_blocks(docs: DataFrame) -> DataFrame:
+    """Pack the documents of each task, in their order, into blocks of about ``BLOCK_BYTES`` of ``text``, without a shuffle.
+
+    Returns ``block``, ``size`` (bytes of text) and ``rows`` (a compressed Arrow
+    stream of the documents). Write the result before use: blocks are numbered by the task that makes them.
+    """
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        held, size, made = [], 0, 0
+
+        def packed() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=options) as stream:
+                for part in held:
+                    stream.write_batch(part)
+            return pa.record_batch([[first + made], [size], pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "size", "rows"])
+
+        for part in by_bytes(batches, "text", BLOCK_BYTES):
+            more = pc.sum(pc.binary_length(part["text"])).as_py() or 0
+            if held and size + more > BLOCK_BYTES:
+                yield packed()
+                held, size, made = [], 0, made + 1
+            held.append(part)
+            size += more
+        if held:
+            yield packed()
+
+    return docs.mapInArrow(pack_rows, "block long, size long, rows binary")
+
+
 def shards(size: int) -> int:
     return math.ceil(size / SHARD_BYTES) or 1
 
@@ -71,8 +107,9 @@ def questions(block: int, keys: np.ndarray, weights: np.ndarray, n: int) -> pa.T
 def answer(asked: DataFrame, mark: bool = False) -> DataFrame:
     """Add up the :func:`questions` of all blocks and answer each of them.
 
-    With ``mark``, an answer is twice the total, plus one for the first block that
-    counted the key itself. So every counted key is marked once in the corpus.
+    With ``mark``, an answer also tells whether other blocks asked for the key, and
+    whether this is the first block that counted it, which one block is for every
+    counted key; read it with :func:`total`, :func:`is_shared` and :func:`is_first`.
     """
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -83,7 +120,7 @@ def answer(asked: DataFrame, mark: bool = False) -> DataFrame:
         sums = np.bincount(place, weights=counts)[place].astype(np.uint64)
         if mark:
             counted = np.flatnonzero(counts)
-            sums *= np.uint64(2)
+            sums = sums * np.uint64(4) + np.uint64(2) * (np.bincount(place)[place] > 1)
             sums[counted[np.unique(place[counted], return_index=True)[1]]] += np.uint64(1)
         parts = np.split(sums, np.cumsum([len(x) for x in asked])[:-1])
         return pa.table([shard["block"], shard["shard"], pa.array([pack(x) for x in parts], pa.binary())], names=["block", "shard", "totals"])
@@ -91,15 +128,27 @@ def answer(asked: DataFrame, mark: bool = False) -> DataFrame:
     return asked.groupBy("shard").applyInArrow(add_up, "block long, shard long, totals binary")
 
 
-def totals(blocked: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], n: int, mark: bool = False) -> DataFrame:
+def total(marked: np.ndarray) -> np.ndarray:
+    return marked >> np.uint64(2)
+
+
+def is_shared(marked: np.ndarray) -> np.ndarray:
+    return marked & np.uint64(2) > 0
+
+
+def is_first(marked: np.ndarray) -> np.ndarray:
+    return marked & np.uint64(1) > 0
+
+
+def totals(blocked: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], n: int) -> DataFrame:
     """Answer every block's keys with their sums over all blocks.
 
     ``keys_of`` gives a block's sorted distinct keys and its own count of each.
     The answers ``(block, shard, totals)``, joined in the order of ``shard``,
-    stand in the order of those keys; see :func:`answers`, and :func:`answer` for ``mark``.
+    stand in the order of those keys; see :func:`answers`.
     """
     asked = blocked.groupBy("block").applyInArrow(lambda block: questions(block["block"][0].as_py(), *keys_of(block), n), ASKED)
-    return answer(asked, mark)
+    return answer(asked)
 
 
 def answers(table: pa.Table) -> np.ndarray:
