@@ -95,7 +95,7 @@ class Counted:
     def __init__(self, block: pa.Table, answer: pa.Table, order: int):
         self.block = Block(block["rows"][0], range(1, order + 1))
         asked = answer["asked"].combine_chunks()
-        self.answers = [counts.answers(answer.filter(pc.equal(asked, k))) for k in range(order + 1)]
+        self.answers = [counts.answers(answer.filter(pc.equal(asked, k)), marked=k > 0) for k in range(order + 1)]
         self.totals = {k: counts.total(self.answers[k]) for k in self.block.keys}
         self.own_arcs, self.sums = {}, []
         for k, runs in self.block.runs.items():
@@ -110,8 +110,8 @@ class Counted:
                 state[runs] = self.block.states[k]
                 self.own_arcs[k - 1] = np.bincount(state[mine], minlength=len(self.block.keys[k - 1]))
                 self.sums += [(self.totals[k][mine] == n).sum() for n in (1, 2)]
-        # A state that no other block has keeps its arcs here.
-        self.shared = {k: np.flatnonzero(counts.is_shared(self.answers[k])) for k in self.own_arcs}
+        # A state that no other block has keeps its arcs here, and one visited once has one arc.
+        self.shared = {k: np.flatnonzero(counts.is_shared(self.answers[k]) & (self.totals[k] > 1)) for k in self.own_arcs}
         keys = np.concatenate((mix(np.arange(2 * order, dtype=np.uint64) + _PAIR), *(self.block.keys[k][at] for k, at in self.shared.items())))
         self.order = np.argsort(keys)
         self.asked = keys[self.order]
@@ -128,7 +128,7 @@ class Counted:
         known = np.empty(len(self.order))
         known[self.order] = self.answers[0]
         sums, *parts = np.split(known, np.cumsum([len(self.sums), *map(len, self.shared.values())])[:-1])
-        arcs = {k: own.astype(np.float64) for k, own in self.own_arcs.items()}
+        arcs = {k: np.where(self.totals[k] == 1, 1.0, own) for k, own in self.own_arcs.items()}
         for (k, at), part in zip(self.shared.items(), parts):
             arcs[k][at] = part
         return sums, arcs
@@ -146,7 +146,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     are learnt and scored each, other columns aren't read, an empty table gives
     no rows.
     """
-    blocks = materialise(counts.packed_blocks(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "text-blocks")
+    blocks = materialise(counts.packed_blocks(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "text-blocks", **counts.FEW_ROWS)
     n_shards = counts.shards(blocks.agg(F.sum("size")).first()[0] or 0)
 
     def runs_of(k: int) -> DataFrame:

@@ -16,7 +16,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialise(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
+def materialise(df: DataFrame, name: str, free_shuffles: bool = False, **options) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     This cuts the lineage with files that survive lost executors, computes the
@@ -24,13 +24,14 @@ def materialise(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFr
     broadcasts the table only if it is small, and otherwise plans a sort-merge
     join whose hot partitions adaptive execution can split. With
     ``free_shuffles``, executors delete what they shuffled for it as soon as it is written.
+    ``options`` go to the writer.
     """
     conf = df.sparkSession.conf
     path = scratch_dir(df.sparkSession, name)
     before = conf.get(FREE_SHUFFLES)
     conf.set(FREE_SHUFFLES, free_shuffles or before == "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

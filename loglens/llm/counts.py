@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,15 @@ def in_blocks(docs: DataFrame, size: int, column: str = "text") -> DataFrame:
     return docs.withColumn("block", F.pmod(key, F.lit(math.ceil(size / BLOCK_BYTES) or 1)))
 
 
+#: Parquet options for rows of megabytes: readers hold a row group at once.
+FEW_ROWS = {"parquet.block.size": BLOCK_BYTES, "parquet.page.size.row.check.min": 1}
+
+
 def packed_blocks(docs: DataFrame) -> DataFrame:
     """Pack the documents of each task, in their order, into blocks of about ``BLOCK_BYTES`` of ``text``, without a shuffle.
 
     Returns ``block``, ``size`` (bytes of text) and ``rows`` (a compressed Arrow
-    stream of the documents). Write the result before use: blocks are numbered by the task that makes them.
+    stream of the documents). Write the result with ``FEW_ROWS`` before use: blocks are numbered by the task that makes them.
     """
 
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +115,9 @@ def answer(asked: DataFrame, mark: bool = False) -> DataFrame:
     With ``mark``, an answer also tells whether other blocks asked for the key, and
     whether this is the first block that counted it, which one block is for every
     counted key; read it with :func:`total`, :func:`is_shared` and :func:`is_first`.
+    Such answers have few different values, so they are compressed.
     """
+    packed = (lambda x: zstandard.compress(pack(x))) if mark else pack
 
     def add_up(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("block")
@@ -123,7 +130,7 @@ def answer(asked: DataFrame, mark: bool = False) -> DataFrame:
             sums = sums * np.uint64(4) + np.uint64(2) * (np.bincount(place)[place] > 1)
             sums[counted[np.unique(place[counted], return_index=True)[1]]] += np.uint64(1)
         parts = np.split(sums, np.cumsum([len(x) for x in asked])[:-1])
-        return pa.table([shard["block"], shard["shard"], pa.array([pack(x) for x in parts], pa.binary())], names=["block", "shard", "totals"])
+        return pa.table([shard["block"], shard["shard"], pa.array([packed(x) for x in parts], pa.binary())], names=["block", "shard", "totals"])
 
     return asked.groupBy("shard").applyInArrow(add_up, "block long, shard long, totals binary")
 
@@ -151,7 +158,8 @@ def totals(blocked: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, n
     return answer(asked)
 
 
-def answers(table: pa.Table) -> np.ndarray:
-    """A block's totals, in the order of its sorted keys."""
+def answers(table: pa.Table, marked: bool = False) -> np.ndarray:
+    """A block's totals, in the order of its sorted keys; ``marked`` as :func:`answer` was."""
+    read = (lambda x: unpack(zstandard.decompress(x))) if marked else unpack
     parts = sorted(zip(table["shard"].to_pylist(), table["totals"]), key=lambda x: x[0])
-    return np.concatenate([unpack(x.as_buffer()) for _, x in parts]) if parts else np.empty(0, np.uint64)
+    return np.concatenate([read(x.as_buffer()) for _, x in parts]) if parts else np.empty(0, np.uint64)
