@@ -32,7 +32,8 @@ def checksums(names: pa.Array, buckets: int) -> np.ndarray:
 
 def features(texts: pa.Array, length: int, buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1 to ``length`` words, the bucket of each and the text that it belongs to."""
-    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())), pattern=BETWEEN)
+    # Lower-cased before the cast: Arrow lower-cases the wrong bytes of a slice that was cast to another string type.
+    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string()), pattern=BETWEEN)
     words, owner = pc.list_flatten(lists), pc.list_parent_indices(lists)
     some = pc.not_equal(words, "")
     words, owner = words.filter(some).dictionary_encode(), owner.filter(some).to_numpy()

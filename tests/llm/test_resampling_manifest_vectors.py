@@ -65,6 +65,23 @@ def test_longer_runs_of_words(spark):
     assert [o.tolist() for _, o in found] == [[0] * 5 + [2] * 3, [0] * 4 + [2] * 2, [0] * 3 + [2]]
 
 
+def test_part_of_a_batch(spark):
+    import pyarrow as pa
+
+    texts = ["Some Words first", "Then A b", "", "É x9 THE the"]
+    part, whole = (resampling.features(x, 2, 10_000) for x in (pa.array(texts).slice(1), pa.array(texts[1:])))
+    assert [[x.tolist() for x in run] for run in part] == [[x.tolist() for x in run] for run in whole]
+    assert part[0][0].tolist() == [zlib.crc32(x.encode()) % 10_000 for x in ["then", "a", "b", "É", "x9", "the", "the"]]
+    # Together these texts are longer than what is counted at once.
+    sizes = [resampling.BATCH_BYTES // 8 + i for i in range(6)]
+    docs = spark.createDataFrame([(i, "Ab " * n) for i, n in enumerate(sizes)], "doc_id long, text string").coalesce(1)
+    found = resampling.resample(docs, spark.createDataFrame([("AB ab",)], "text string")).collect()
+    # All features lie in two buckets, those of "ab" and "ab ab".
+    s, t = (sum(sizes), sum(sizes) - len(sizes)), (2, 1)
+    gain = [math.floor(1000 * math.log((b + 1) * (sum(s) + 10_000) / ((a + 1) * (sum(t) + 10_000)))) for a, b in zip(s, t)]
+    assert {r.doc_id: (r.n_features, r.weight) for r in found} == {i: (2 * n - 1, (gain[0] * n + gain[1] * (n - 1)) // (2 * n - 1)) for i, n in enumerate(sizes)}
+
+
 def sha(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
